@@ -12,10 +12,11 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _erfc(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else math.erfc(v)).astype("float64")
 

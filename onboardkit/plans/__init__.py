@@ -1 +1 @@
-"""End-to-end jobs.  Each job function takes ``(spark, base_dir)``."""
+"""End-to-end jobs and named queries.  Each query function takes ``(spark, base_dir)``."""

@@ -71,3 +71,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(location)
     return location
+
+
+def work_location(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's outputs under the shared checkpoint folder.
+
+    Each call names a new folder, so concurrent or repeated runs never
+    write over each other.
+    """
+    import uuid
+    base = require_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/onboardkit/{job}/{uuid.uuid4().hex}"
