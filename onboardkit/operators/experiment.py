@@ -191,7 +191,8 @@ def _poisson_weights(seed: int):
             out = pdf.copy()
             weights = np.empty(len(pdf), dtype="int64")
             for i, (rep, cell, n) in enumerate(zip(pdf["replicate"], pdf["cell_id"], pdf["n"])):
-                rng = np.random.default_rng([seed, int(rep), int(cell)])
+                # Seed words must be non-negative: take the 64-bit cell hash unsigned.
+                rng = np.random.default_rng([seed, int(rep), int(cell) % (1 << 64)])
                 weights[i] = rng.poisson(float(n))
             out["w"] = weights
             yield out
