@@ -16,11 +16,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from onboardkit.config import MetricsConfig
 from onboardkit.plans.metrics import build_user_metrics
-from onboardkit.session import require_checkpoint_dir
-from onboardkit.schemas import METRICS_COLUMNS, METRICS_VALUE_COLUMNS
+from onboardkit.session import path_exists, require_checkpoint_dir
+from onboardkit.schemas import METRICS, METRICS_COLUMNS, METRICS_VALUE_COLUMNS
 from onboardkit.sources.store import conform_metrics
 
 DEFAULT_BUCKETS = 64
@@ -95,28 +96,25 @@ def write_bucketed(metrics: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+_BUCKETED = T.StructType(METRICS.fields + [T.StructField("user_bucket", T.IntegerType())])
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored bucketed metrics table, in the metrics schema."""
-    return conform_metrics(spark.read.parquet(path))
+    """The stored bucketed metrics table, in the metrics schema (empty if none yet)."""
+    if not path_exists(spark, path):
+        return conform_metrics(spark.createDataFrame([], _BUCKETED))
+    return conform_metrics(spark.read.schema(_BUCKETED).parquet(path))
 
 
-def merge_increment(spark: SparkSession, path: str, onboarding_raw: DataFrame,
-                    transactions_raw: DataFrame, increment: DataFrame,
-                    config: MetricsConfig | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge newly landed transactions into the stored metrics at ``path``.
+def replace_users(spark: SparkSession, path: str, touched: DataFrame, fresh: DataFrame,
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert into the bucketed table: ``touched`` users get their ``fresh`` rows.
 
-    ``transactions_raw`` is the whole transaction table (increment
-    included).  Users with a row in the increment are recomputed from all
-    their transactions; in each bucket holding such a user, the untouched
-    users' stored rows are carried over unchanged and the touched users'
-    rows are replaced, inserted or (when their winning segment is NULL)
-    dropped.  Returns the stored table after the merge.
+    A touched user without a fresh row is deleted.  Only the buckets that
+    hold a touched user are rewritten; each keeps its untouched users'
+    stored rows.  ``fresh`` holds whole rows (not deltas), so replaying the
+    same upsert gives the same table.
     """
-    touched = increment.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    touched_tx = transactions_raw.join(touched, "user_id", "left_semi")
-    touched_ob = onboarding_raw.join(touched, "user_id", "left_semi")
-    fresh = build_user_metrics(touched_ob, touched_tx, config)
     stored = read_bucketed(spark, path).withColumn("user_bucket", user_bucket("user_id", buckets))
     touched_buckets = touched.select(user_bucket("user_id", buckets).alias("user_bucket")).distinct()
     carried = stored.join(touched_buckets, "user_bucket", "left_semi") \
@@ -137,4 +135,24 @@ def merge_increment(spark: SparkSession, path: str, onboarding_raw: DataFrame,
         whole = stored.join(touched_buckets, "user_bucket", "left_anti") \
             .select(*METRICS_COLUMNS).unionByName(replacement).checkpoint(eager=True)
         write_bucketed(whole, path, buckets, only_touched=False)
+
+
+def merge_increment(spark: SparkSession, path: str, onboarding_raw: DataFrame,
+                    transactions_raw: DataFrame, increment: DataFrame,
+                    config: MetricsConfig | None = None,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge newly landed transactions into the stored metrics at ``path``.
+
+    ``transactions_raw`` is the whole transaction table (increment
+    included).  Users with a row in the increment are recomputed from all
+    their transactions; in each bucket holding such a user, the untouched
+    users' stored rows are carried over unchanged and the touched users'
+    rows are replaced, inserted or (when their winning segment is NULL)
+    dropped.  Returns the stored table after the merge.
+    """
+    touched = increment.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    touched_tx = transactions_raw.join(touched, "user_id", "left_semi")
+    touched_ob = onboarding_raw.join(touched, "user_id", "left_semi")
+    fresh = build_user_metrics(touched_ob, touched_tx, config)
+    replace_users(spark, path, touched, fresh, buckets)
     return read_bucketed(spark, path)

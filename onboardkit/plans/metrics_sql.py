@@ -120,3 +120,125 @@ SELECT user_id, ab_group, count(*) AS collections,
 FROM win WHERE user_segment = 2 AND type IN (8, 9) GROUP BY user_id, ab_group"""
 
 VALID_SEGMENT_METRICS_SQL = BASE + "\nSELECT * FROM metrics WHERE segment IN (1, 2)"
+
+
+def _kpi_select(keys: str) -> str:
+    """Outcome sums and unrounded rates over ``metrics`` rows, grouped by ``keys``."""
+    sums = {"activated_users": "activacion", "setup_users": "setup",
+            "habit_users": "habito_calc", "drop_users": '"drop"'}
+    body = ", ".join(f"CAST(COALESCE(sum({c}), 0) AS BIGINT) AS {n}" for n, c in sums.items())
+    rates = ", ".join(
+        f"CAST(COALESCE(sum({c}), 0) AS DOUBLE) / count(*) * 100 AS {r}"
+        for r, c in (("activation_rate", "activacion"), ("setup_rate", "setup"),
+                     ("habit_rate", "habito_calc"), ("drop_rate", '"drop"')))
+    return f"{keys}, CAST(count(*) AS BIGINT) AS total_users, {body}, {rates}"
+
+
+AB_METRICS_SQL = BASE + f"""
+SELECT {_kpi_select('ab_group')} FROM metrics GROUP BY ab_group"""
+
+SEGMENT_LABEL_SQL = "CASE segment WHEN 1 THEN 'Individuals' WHEN 2 THEN 'Sellers' END"
+
+SEGMENT_METRICS_SQL = BASE + f"""
+SELECT {_kpi_select('segment_nombre')}
+FROM (SELECT *, {SEGMENT_LABEL_SQL} AS segment_nombre FROM metrics)
+WHERE segment_nombre IS NOT NULL GROUP BY segment_nombre"""
+
+SEGMENT_AB_METRICS_SQL = BASE + f"""
+SELECT {_kpi_select('segment_nombre, ab_group')}
+FROM (SELECT *, {SEGMENT_LABEL_SQL} AS segment_nombre FROM metrics)
+WHERE segment_nombre IS NOT NULL GROUP BY segment_nombre, ab_group"""
+
+FUNNEL_TOTALS_SQL = BASE + """
+SELECT CAST(count(*) AS BIGINT) AS total_users,
+       CAST(COALESCE(sum(activacion), 0) AS BIGINT) AS activated_users,
+       CAST(COALESCE(sum(setup), 0) AS BIGINT) AS setup_users,
+       CAST(COALESCE(sum(habito_calc), 0) AS BIGINT) AS habit_users
+FROM metrics"""
+
+FUNNEL_STAGES_SQL = BASE + """,
+totals AS (
+  SELECT count(*) AS reg, COALESCE(sum(activacion), 0) AS act,
+         COALESCE(sum(setup), 0) AS st, COALESCE(sum(habito_calc), 0) AS hab
+  FROM metrics)
+SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(n AS BIGINT) AS n_users,
+       CASE WHEN reg > 0 THEN CAST(n AS DOUBLE) / reg * 100 END AS pct_of_initial
+FROM totals, LATERAL (VALUES (1, 'registration', reg), (2, 'activation', act),
+                             (3, 'setup', st), (4, 'habit', hab)) AS s(stage_order, stage, n)"""
+
+SEGMENT_DISTRIBUTION_SQL = BASE + """
+SELECT segment, CAST(count(*) AS BIGINT) AS n_users FROM metrics GROUP BY segment"""
+
+AB_DISTRIBUTION_SQL = f"""
+SELECT ab_group, CAST(count(*) AS BIGINT) AS n_users
+FROM ({AB_ASSIGNMENT_SQL}) GROUP BY ab_group"""
+
+HABIT_BY_GROUP_SQL = BASE + """
+SELECT ab_group, CAST(COALESCE(sum(habito_calc), 0) AS BIGINT) AS habit_users,
+       CAST(count(habito_calc) AS BIGINT) AS n_users,
+       CAST(sum(habito_calc) AS DOUBLE) / count(habito_calc) * 100 AS habit_rate
+FROM metrics GROUP BY ab_group"""
+
+POPULATION_OVERVIEW_SQL = BASE + """
+SELECT CAST(count(*) FILTER (WHERE segment = 1) AS BIGINT) AS individuals,
+       CAST(count(*) FILTER (WHERE segment = 2) AS BIGINT) AS sellers,
+       CAST(count(*) FILTER (WHERE ab_group = 'control') AS BIGINT) AS control,
+       CAST(count(*) FILTER (WHERE ab_group = 'treatment') AS BIGINT) AS treatment
+FROM metrics"""
+
+INPUT_ROW_COUNTS_SQL = """
+SELECT 'lk_onboarding' AS dataset, CAST(count(*) AS BIGINT) AS n_rows FROM lk_onboarding
+UNION ALL SELECT 'dim_users', CAST(count(*) AS BIGINT) FROM dim_users
+UNION ALL SELECT 'bt_users_transactions', CAST(count(*) AS BIGINT) FROM bt_users_transactions"""
+
+DISTINCT_USER_COUNTS_SQL = """
+SELECT 'lk_onboarding' AS dataset, CAST(count(*) AS BIGINT) AS n_users
+FROM (SELECT DISTINCT user_id FROM lk_onboarding)
+UNION ALL SELECT 'dim_users', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT user_id FROM dim_users)
+UNION ALL SELECT 'bt_users_transactions', CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT user_id FROM bt_users_transactions)"""
+
+USERS_WITHOUT_TRANSACTIONS_SQL = """
+SELECT DISTINCT o.user_id FROM lk_onboarding o
+WHERE NOT EXISTS (SELECT 1 FROM bt_users_transactions t WHERE t.user_id = o.user_id)"""
+
+SEGMENT_FILTER_AUDIT_SQL = BASE + """,
+counts AS (
+  SELECT (SELECT count(DISTINCT user_id) FROM lk_onboarding) AS before_n,
+         (SELECT count(*) FROM metrics) AS after_n)
+SELECT CAST(before_n AS BIGINT) AS total_before, CAST(after_n AS BIGINT) AS total_after,
+       CAST(before_n - after_n AS BIGINT) AS filtered_out
+FROM counts"""
+
+METRICS_KEY_AUDIT_SQL = BASE + """
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users
+FROM metrics"""
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL keyed by the name of the query it states."""
+    return {
+        "user_metrics": USER_METRICS_SQL,
+        "onboarding_dedup": ONBOARDING_DEDUP_SQL,
+        "segment_votes": SEGMENT_VOTES_SQL,
+        "resolved_segments": RESOLVED_SEGMENTS_SQL,
+        "ab_assignment": AB_ASSIGNMENT_SQL,
+        "habit_window_transactions": HABIT_WINDOW_TRANSACTIONS_SQL,
+        "habit_active_days": HABIT_ACTIVE_DAYS_SQL,
+        "habit_collections": HABIT_COLLECTIONS_SQL,
+        "valid_segment_metrics": VALID_SEGMENT_METRICS_SQL,
+        "ab_metrics": AB_METRICS_SQL,
+        "segment_metrics": SEGMENT_METRICS_SQL,
+        "segment_ab_metrics": SEGMENT_AB_METRICS_SQL,
+        "funnel_totals": FUNNEL_TOTALS_SQL,
+        "funnel_stages": FUNNEL_STAGES_SQL,
+        "segment_distribution": SEGMENT_DISTRIBUTION_SQL,
+        "ab_distribution": AB_DISTRIBUTION_SQL,
+        "habit_by_group": HABIT_BY_GROUP_SQL,
+        "population_overview": POPULATION_OVERVIEW_SQL,
+        "input_row_counts": INPUT_ROW_COUNTS_SQL,
+        "distinct_user_counts": DISTINCT_USER_COUNTS_SQL,
+        "users_without_transactions": USERS_WITHOUT_TRANSACTIONS_SQL,
+        "segment_filter_audit": SEGMENT_FILTER_AUDIT_SQL,
+        "metrics_key_audit": METRICS_KEY_AUDIT_SQL,
+    }

@@ -504,3 +504,23 @@ def user_behaviour_clusters(spark, base_dir):
     parts = _parts(spark, base_dir)
     return models.behaviour_clusters(parts.metrics, parts.activity)
 
+
+# --- streaming upkeep ------------------------------------------------------
+
+def metrics_stream_refresh(spark, base_dir):
+    """The metrics table kept current by streaming the transaction extract."""
+    from onboardkit.streaming import metrics_stream_refresh as run
+    return run(spark, base_dir)
+
+
+def daily_activity_stream(spark, base_dir):
+    """Daily activity counters kept current by streaming the transaction extract."""
+    from onboardkit.streaming import daily_activity_stream as run
+    return run(spark, base_dir)
+
+
+def habit_reached_stream(spark, base_dir):
+    """Habit alerts stamped with the load time of the completing transaction."""
+    from onboardkit.streaming import habit_reached_stream as run
+    return run(spark, base_dir)
+

@@ -82,3 +82,12 @@ def work_location(spark: SparkSession, job: str) -> str:
     import uuid
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/onboardkit/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+

@@ -2,7 +2,7 @@
 
 Rows are compared as multisets after normalising values: NULL and NaN are
 the same, integers and integral floats compare equal, floats compare to a
-relative tolerance, dates and timestamps compare by their ISO text.
+relative tolerance, dates and timestamps compare by their ISO text (a date as its midnight).
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def _norm(value, digits: int):
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, _dt.date):
-        return value.isoformat()
+        # Dates compare as midnight instants: pandas frames from some
+        # engines carry dates as timestamps.
+        return _dt.datetime.combine(value, _dt.time()).isoformat()
     return str(value)
 
 
