@@ -79,6 +79,70 @@ def habit_measures(window_activity: DataFrame, rules=DEFAULT_HABIT_RULES,
     return window_activity.groupBy(key).agg(*aggs)
 
 
+# Widest window whose active days fit a bigint day mask (bit 63 is the sign).
+MASK_WINDOW_DAYS = 62
+
+
+def fits_day_mask(start: int, end: int) -> bool:
+    """Whether a window's day offsets can be kept as bits of one bigint."""
+    return end - start + 1 <= MASK_WINDOW_DAYS
+
+
+def _partial_column(index: int) -> str:
+    return f"partial_measure_{index}"
+
+
+def user_segment_partials(activity: DataFrame, rules=DEFAULT_HABIT_RULES,
+                          start: int = HABIT_WINDOW_START,
+                          end: int = HABIT_WINDOW_END) -> DataFrame:
+    """Per (user, segment): rows (the segment vote) and each rule's window part.
+
+    ``activity`` holds daily rows with ``diff_days``.  An ``active_days``
+    rule keeps the window days with qualifying rows as bits of a day mask
+    (bit ``d - start`` for offset ``d``), so masks of one user's segments
+    combine with ``bit_or`` and the distinct day count is exact; a ``rows``
+    rule keeps a plain sum.  The window must fit ``MASK_WINDOW_DAYS``.
+    """
+    if not fits_day_mask(start, end):
+        raise ValueError(f"window {start}..{end} is wider than {MASK_WINDOW_DAYS} days")
+    window = in_window(start, end)
+    aggs = [F.sum("n_rows").alias("segment_count")]
+    for i, rule in enumerate(rules):
+        q = F.col(qualifying_column(i))
+        if rule.measure == "active_days":
+            bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(diff_days - {int(start)} AS INT))")
+            aggs.append(F.bit_or(F.when(window & (q > 0), bit)).alias(_partial_column(i)))
+        elif rule.measure == "rows":
+            aggs.append(F.sum(F.when(window, q)).alias(_partial_column(i)))
+        else:
+            raise ValueError(f"unknown habit measure {rule.measure!r}")
+    return activity.groupBy("user_id", "segment").agg(*aggs)
+
+
+def segments_and_measures(partials: DataFrame, rules=DEFAULT_HABIT_RULES) -> DataFrame:
+    """Per user: the winning segment (see ``winning_segment``) and each measure.
+
+    One grouped pass over the (user, segment) partials gives both, so the
+    segment vote and the habit measures share a single exchange.
+    """
+    key = F.struct((-F.col("segment_count")).alias("neg"),
+                   F.col("segment").isNull().alias("nul"),
+                   F.col("segment").alias("segment"))
+    aggs = [F.min(key).alias("w")]
+    for i, rule in enumerate(rules):
+        part = F.col(_partial_column(i))
+        aggs.append((F.bit_or(part) if rule.measure == "active_days" else F.sum(part))
+                    .alias(_partial_column(i)))
+    per_user = partials.groupBy("user_id").agg(*aggs)
+    cols = [F.col("user_id"), F.col("w.segment").alias("segment")]
+    for i, rule in enumerate(rules):
+        part = F.col(_partial_column(i))
+        value = F.bit_count(part) if rule.measure == "active_days" else part
+        cols.append(F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint"))
+                    .alias(measure_column(i)))
+    return per_user.select(*cols)
+
+
 def habit_flag(rules=DEFAULT_HABIT_RULES, segment_col: str = "segment",
                minimum: int | None = None) -> Column:
     """1 when the measure of the rule for the user's segment reaches its minimum.

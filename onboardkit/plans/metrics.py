@@ -11,9 +11,11 @@ Plan shape (see ``build_user_metrics``):
    (one shuffle, partial aggregation -- this is what tames hot sellers);
 3. join the two on ``user_id`` (the reduced side is shuffled once; the
    onboarding side is already partitioned by user);
-4. segment vote, habit measures and the final assembly all group or join
-   by ``user_id`` over data already partitioned by it, so they add no
-   further exchange.
+4. segment vote and habit measures come from one grouped pass: per
+   (user, segment) the vote count and the window part of each measure
+   (active days as a day bitmask), then per user the winner and the
+   combined measures.  The activity is therefore computed once; a window
+   too wide for the mask falls back to separate vote and measure passes.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from onboardkit.config import MetricsConfig
 from onboardkit.functions.arms import hash_arm
 from onboardkit.operators.habit import (
-    fill_measures, habit_flag, habit_measures, in_window, user_day_activity, with_day_offset,
+    fill_measures, fits_day_mask, habit_flag, habit_measures, in_window, measure_column,
+    segments_and_measures, user_day_activity, user_segment_partials, with_day_offset,
 )
 from onboardkit.operators.prepare import (
     dedupe_onboarding, drop_flag, type_onboarding, type_transactions, winning_segment,
@@ -57,14 +60,25 @@ class MetricsParts:
         daily = user_day_activity(tx, cfg.habit_rules)
         self.activity = with_day_offset(
             daily.join(ob.select("user_id", "first_login_dt"), "user_id", "inner"))
-        votes = self.activity.groupBy("user_id", "segment") \
-            .agg(F.sum("n_rows").alias("segment_count"))
-        self.segments = winning_segment(votes).where(F.col("segment").isNotNull()) \
-            .select("user_id", "segment")
-        self.measures = habit_measures(
-            self.activity.where(in_window(cfg.window_start, cfg.window_end)), cfg.habit_rules)
-        base = ob.join(self.segments, "user_id", "inner") \
-            .join(self.measures, "user_id", "left")
+        if fits_day_mask(cfg.window_start, cfg.window_end):
+            per_user = segments_and_measures(
+                user_segment_partials(self.activity, cfg.habit_rules,
+                                      cfg.window_start, cfg.window_end),
+                cfg.habit_rules).where(F.col("segment").isNotNull())
+            self.segments = per_user.select("user_id", "segment")
+            self.measures = per_user.select(
+                "user_id", *[measure_column(i) for i in range(len(cfg.habit_rules))])
+            base = ob.join(per_user, "user_id", "inner")
+        else:
+            votes = self.activity.groupBy("user_id", "segment") \
+                .agg(F.sum("n_rows").alias("segment_count"))
+            self.segments = winning_segment(votes).where(F.col("segment").isNotNull()) \
+                .select("user_id", "segment")
+            self.measures = habit_measures(
+                self.activity.where(in_window(cfg.window_start, cfg.window_end)),
+                cfg.habit_rules)
+            base = ob.join(self.segments, "user_id", "inner") \
+                .join(self.measures, "user_id", "left")
         self.enriched = fill_measures(base, cfg.habit_rules) \
             .withColumn("drop", drop_flag("return")) \
             .withColumn("habito_calc", habit_flag(cfg.habit_rules))
