@@ -33,6 +33,7 @@ from onboardkit.operators.prepare import (
     dedupe_onboarding, drop_flag, type_onboarding, type_transactions, winning_segment,
 )
 from onboardkit.schemas import METRICS_COLUMNS
+from onboardkit.session import require_checkpoint_dir
 
 
 class MetricsParts:
@@ -43,10 +44,18 @@ class MetricsParts:
     users with their ``first_login_dt`` and ``diff_days``; ``segments`` the
     non-NULL winning segment per onboarded user; ``measures`` the per-user
     habit measures inside the window; ``metrics`` the final table.
+
+    With ``materialize`` the deduplicated onboarding table and the daily
+    activity are written once to the session's shared checkpoint folder
+    (reliable ``checkpoint``) and read back.  Reports that use both the
+    metrics and the activity then scan and shuffle the transaction log once
+    instead of once per branch; the activity is a per-user-day reduction,
+    much smaller than the log.
     """
 
     def __init__(self, onboarding_raw: DataFrame, transactions_raw: DataFrame,
-                 config: MetricsConfig | None = None, arms: DataFrame | None = None):
+                 config: MetricsConfig | None = None, arms: DataFrame | None = None,
+                 materialize: bool = False):
         self.config = config or MetricsConfig()
         cfg = self.config
         ob = dedupe_onboarding(type_onboarding(onboarding_raw))
@@ -54,12 +63,17 @@ class MetricsParts:
             ob = ob.withColumn("ab_group", hash_arm("user_id", cfg.control_share, cfg.arm_salt))
         else:
             ob = ob.join(arms.select("user_id", "ab_group"), "user_id", "left")
+        if materialize:
+            require_checkpoint_dir(ob.sparkSession)
+            ob = ob.checkpoint(eager=True)
         self.onboarding = ob
         tx = type_transactions(transactions_raw)
         self.transactions = tx
         daily = user_day_activity(tx, cfg.habit_rules)
         self.activity = with_day_offset(
             daily.join(ob.select("user_id", "first_login_dt"), "user_id", "inner"))
+        if materialize:
+            self.activity = self.activity.checkpoint(eager=True)
         if fits_day_mask(cfg.window_start, cfg.window_end):
             per_user = segments_and_measures(
                 user_segment_partials(self.activity, cfg.habit_rules,

@@ -32,8 +32,14 @@ AS_OF_CUTOFF = _dt.datetime(2024, 5, 1, tzinfo=UTC)
 INCREMENT_CUTOFF = _dt.datetime(2024, 7, 1, tzinfo=UTC)
 
 
-def _parts(spark: SparkSession, base_dir: str) -> MetricsParts:
-    return MetricsParts(read_onboarding(spark, base_dir), read_transactions(spark, base_dir))
+def _parts(spark: SparkSession, base_dir: str, materialize: bool = False) -> MetricsParts:
+    return MetricsParts(read_onboarding(spark, base_dir), read_transactions(spark, base_dir),
+                        materialize=materialize)
+
+
+def _shared_parts(spark: SparkSession, base_dir: str) -> MetricsParts:
+    """Parts for reports that read both the metrics and the daily activity."""
+    return _parts(spark, base_dir, materialize=True)
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,33 +362,33 @@ def cohort_funnel_by_week(spark, base_dir):
 
 def cohort_daily_activity(spark, base_dir):
     """Retention matrix of weekly cohorts over days 0..30."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return cohorts.cohort_daily_activity(_enriched(parts), parts.activity)
 
 
 def time_to_first_transaction(spark, base_dir):
     """Days to first transaction and rows before login."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return cohorts.time_to_first_transaction(parts.activity, parts.metrics)
 
 
 def milestone_latency_quantiles(spark, base_dir):
     """Exact latency quantiles per segment and milestone."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     first_tx = cohorts.time_to_first_transaction(parts.activity, parts.metrics)
     return cohorts.milestone_latency_quantiles(_enriched(parts), first_tx)
 
 
 def milestone_latency_quantiles_approx(spark, base_dir):
     """Sketch-based latency quantiles per segment and milestone."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     first_tx = cohorts.time_to_first_transaction(parts.activity, parts.metrics)
     return cohorts.milestone_latency_quantiles_approx(_enriched(parts), first_tx)
 
 
 def habit_reached_day(spark, base_dir):
     """First day offset at which each habit user met the rule."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return cohorts.habit_reached_day(parts.activity, parts.metrics, parts.config.habit_rules,
                                      parts.config.window_start, parts.config.window_end)
 
@@ -399,7 +405,7 @@ def type_mix_by_segment(spark, base_dir):
 
 def activity_percentiles(spark, base_dir):
     """Distribution of window transaction rows per user, by segment."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     counts = cohorts.window_activity(parts.activity, parts.config.window_start,
                                      parts.config.window_end) \
         .groupBy("user_id").agg(F.sum("n_rows").cast("bigint").alias("window_rows"))
@@ -408,13 +414,13 @@ def activity_percentiles(spark, base_dir):
 
 def habit_threshold_sweep(spark, base_dir):
     """Habit rate per segment for minimums 1..10."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return cohorts.habit_threshold_sweep(parts.activity, parts.metrics)
 
 
 def habit_window_sweep(spark, base_dir):
     """Habit rate per segment for window ends 7..90 days."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return cohorts.habit_window_sweep(parts.activity, parts.metrics)
 
 
@@ -485,7 +491,7 @@ def metrics_incremental_upsert(spark, base_dir, cutoff: _dt.datetime = INCREMENT
 
 def habit_propensity_model(spark, base_dir):
     """Habit propensity scores from the first week's activity and profile."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     scored, _ = models.habit_propensity(parts.metrics, parts.activity,
                                         audit.current_users(read_users(spark, base_dir)))
     return scored
@@ -493,7 +499,7 @@ def habit_propensity_model(spark, base_dir):
 
 def drop_risk_model(spark, base_dir):
     """Drop-risk scores from profile and early activity."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     scored, _ = models.drop_risk(_enriched(parts), parts.activity,
                                  audit.current_users(read_users(spark, base_dir)))
     return scored
@@ -501,7 +507,7 @@ def drop_risk_model(spark, base_dir):
 
 def user_behaviour_clusters(spark, base_dir):
     """K-means behaviour clusters of metrics users."""
-    parts = _parts(spark, base_dir)
+    parts = _shared_parts(spark, base_dir)
     return models.behaviour_clusters(parts.metrics, parts.activity)
 
 
