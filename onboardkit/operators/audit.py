@@ -85,32 +85,40 @@ DATE_TEXT_COLUMNS = {
 def quality_report(tables: dict, date_columns: dict | None = None) -> DataFrame:
     """Missing values, unparseable dates, repeated keys and repeated rows per extract.
 
-    One aggregate pass per table for the column checks, plus one distinct
-    over all columns for repeated rows.
+    Each extract is scanned once and grouped by all its columns with a row
+    count (map-side partial aggregation collapses copies before the
+    shuffle).  Rows of a group are identical, so missing values and bad
+    dates are count-weighted sums over the groups, repeated rows are the
+    sum of ``count - 1``, and repeated keys come from regrouping the
+    reduced rows by ``user_id``.
     """
     date_columns = DATE_TEXT_COLUMNS if date_columns is None else date_columns
     parts = []
     for name, df in tables.items():
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        copies = F.col("_copies")
         aggs, rows = [], []
         for c in df.columns:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
+            aggs.append(F.sum(F.when(F.col(c).isNull(), copies)).alias(f"null__{c}"))
             rows.append(("null", c, f"null__{c}"))
         for c in date_columns.get(name, ()):
-            aggs.append(F.count_if(F.col(c).isNotNull() & parse_date_text(c).isNull())
-                        .alias(f"bad__{c}"))
+            bad = F.col(c).isNotNull() & parse_date_text(c).isNull()
+            aggs.append(F.sum(F.when(bad, copies)).alias(f"bad__{c}"))
             rows.append(("bad_date", c, f"bad__{c}"))
-        if "user_id" in df.columns:
-            aggs.append((F.count("user_id") - F.count_distinct("user_id")).alias("dupkey"))
-            rows.append(("duplicate_key", "user_id", "dupkey"))
-        aggs.append(F.count(F.lit(1)).alias("n_all"))
-        wide = df.agg(*aggs).withColumn(
-            "reprow", F.col("n_all") - df.distinct().agg(F.count(F.lit(1))).scalar())
+        aggs.append(F.sum(copies - 1).alias("reprow"))
         rows.append(("repeated_row", "*", "reprow"))
-        stack = ", ".join(f"'{check}', '{col}', CAST(`{alias}` AS BIGINT)"
+        stack = ", ".join(f"'{check}', '{col}', CAST(coalesce(`{alias}`, 0) AS BIGINT)"
                           for check, col, alias in rows)
-        parts.append(wide.selectExpr(
+        parts.append(groups.agg(*aggs).selectExpr(
             f"'{name}' AS table_name",
             f"stack({len(rows)}, {stack}) AS (check_name, column_name, n_rows)"))
+        if "user_id" in df.columns:
+            per_key = groups.where(F.col("user_id").isNotNull()) \
+                .groupBy("user_id").agg(F.sum(copies).alias("n"))
+            parts.append(per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))
+                                     .cast("bigint").alias("n_rows")).select(
+                F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
+                F.lit("user_id").alias("column_name"), "n_rows"))
     return _union(parts)
 
 
