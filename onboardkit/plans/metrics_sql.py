@@ -215,10 +215,79 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT user_id) AS BIGIN
 FROM metrics"""
 
 
+AB_DIFFERENCES_SQL = BASE + f""",
+arms AS (SELECT {_kpi_select('ab_group')} FROM metrics GROUP BY ab_group)
+SELECT t.activation_rate - c.activation_rate AS activation_diff,
+       t.setup_rate - c.setup_rate AS setup_diff,
+       t.habit_rate - c.habit_rate AS habit_diff,
+       t.drop_rate - c.drop_rate AS drop_diff
+FROM arms t JOIN arms c ON t.ab_group = 'treatment' AND c.ab_group = 'control'"""
+
+HABIT_SUMMARY_SQL = BASE + """
+SELECT CAST(COALESCE(sum(habito_calc), 0) AS BIGINT) AS with_habit,
+       CAST(count(*) - COALESCE(sum(habito_calc), 0) AS BIGINT) AS without_habit,
+       CASE WHEN count(*) > 0 THEN CAST(sum(habito_calc) AS DOUBLE) / count(*) * 100 END AS with_pct,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) - sum(habito_calc) AS DOUBLE) / count(*) * 100 END
+         AS without_pct
+FROM metrics"""
+
+HABIT_DISTRIBUTION_SQL = BASE + """
+SELECT habito_calc, CASE habito_calc WHEN 1 THEN 'Con Hábito' ELSE 'Sin Hábito' END AS label,
+       CAST(count(*) AS BIGINT) AS n_users,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () * 100 AS pct
+FROM metrics GROUP BY habito_calc"""
+
+TOP_TRANSACTORS_SQL = """
+WITH per_user AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS n_rows FROM bt_users_transactions
+  WHERE user_id IS NOT NULL GROUP BY user_id
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, user_id ASC) AS INTEGER) AS rank,
+         user_id, n_rows FROM per_user
+)
+SELECT rank, user_id, n_rows,
+       CAST(n_rows AS DOUBLE) / (SELECT count(*) FROM bt_users_transactions) * 100 AS share_pct
+FROM ranked WHERE rank <= 20"""
+
+MIXED_SEGMENT_USERS_SQL = """
+WITH votes AS (
+  SELECT user_id, segment, count(*) AS n FROM bt_users_transactions
+  WHERE user_id IS NOT NULL GROUP BY user_id, segment
+), winner AS (
+  SELECT user_id, segment, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, segment ASC NULLS LAST) AS rn
+    FROM votes) WHERE rn = 1
+), per_user AS (
+  SELECT user_id, CAST(sum(n) AS BIGINT) AS n_rows,
+         CAST(count(segment) AS INTEGER) AS n_segment_codes
+  FROM votes GROUP BY user_id
+)
+SELECT p.user_id, p.n_rows, p.n_segment_codes, w.segment AS top_segment,
+       CAST(w.n AS DOUBLE) / p.n_rows AS top_share
+FROM per_user p JOIN winner w ON p.user_id = w.user_id
+WHERE p.n_segment_codes >= 2"""
+
+DUPLICATE_TRANSACTION_AUDIT_SQL = """
+WITH copies AS (
+  SELECT user_id, count(*) AS c FROM bt_users_transactions
+  GROUP BY user_id, transaction_dt, segment, type, loaded_at
+)
+SELECT CAST(sum(c) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct_rows,
+       CAST(sum(c) - count(*) AS BIGINT) AS n_repeat_rows,
+       CAST(count(DISTINCT user_id) FILTER (WHERE c > 1) AS BIGINT) AS users_with_repeats
+FROM copies"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL keyed by the name of the query it states."""
     return {
         "user_metrics": USER_METRICS_SQL,
+        "ab_differences": AB_DIFFERENCES_SQL,
+        "habit_summary": HABIT_SUMMARY_SQL,
+        "habit_distribution": HABIT_DISTRIBUTION_SQL,
+        "top_transactors": TOP_TRANSACTORS_SQL,
+        "mixed_segment_users": MIXED_SEGMENT_USERS_SQL,
+        "duplicate_transaction_audit": DUPLICATE_TRANSACTION_AUDIT_SQL,
         "onboarding_dedup": ONBOARDING_DEDUP_SQL,
         "segment_votes": SEGMENT_VOTES_SQL,
         "resolved_segments": RESOLVED_SEGMENTS_SQL,
