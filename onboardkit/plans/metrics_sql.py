@@ -278,10 +278,65 @@ SELECT CAST(sum(c) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct_
 FROM copies"""
 
 
+MILESTONE_ORDER_CHECK_SQL = f"""WITH {ONBOARDING_TYPED_CTE}
+SELECT CAST(count(*) AS BIGINT) AS n_users,
+       CAST(count(*) FILTER (WHERE activacion_dt < first_login_dt) AS BIGINT)
+         AS activation_before_login,
+       CAST(count(*) FILTER (WHERE setup_dt < first_login_dt) AS BIGINT) AS setup_before_login,
+       CAST(count(*) FILTER (WHERE setup_dt < activacion_dt) AS BIGINT) AS setup_before_activation,
+       CAST(count(*) FILTER (WHERE habito_dt < first_login_dt) AS BIGINT) AS habit_before_login
+FROM ob"""
+
+ONBOARDING_CONFLICTS_SQL = """
+WITH repeated AS (
+  SELECT user_id, count(*) AS n_rows FROM lk_onboarding
+  WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >= 2
+), versions AS (
+  SELECT user_id, count(*) AS n_versions FROM (
+    SELECT DISTINCT user_id, first_login_dt, activacion_dt, setup_dt, habito_dt,
+                    activacion, setup, "return" FROM lk_onboarding)
+  WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT r.user_id, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(v.n_versions AS BIGINT) AS n_versions,
+       v.n_versions > 1 AS conflicting
+FROM repeated r JOIN versions v ON r.user_id = v.user_id"""
+
+HABIT_THRESHOLD_SWEEP_SQL = BASE + """,
+measures AS (
+  SELECT m.user_id, m.segment,
+         CASE WHEN m.segment = 1 THEN COALESCE(w.days, 0) ELSE COALESCE(w.collections, 0) END
+           AS measure
+  FROM metrics m LEFT JOIN (
+    SELECT user_id, count(DISTINCT transaction_dt) AS days,
+           count(*) FILTER (WHERE type IN (8, 9)) AS collections
+    FROM win GROUP BY user_id) w ON m.user_id = w.user_id
+  WHERE m.segment IN (1, 2)
+)
+SELECT segment, CAST(t.m AS INTEGER) AS minimum, CAST(count(*) AS BIGINT) AS n_users,
+       CAST(count(*) FILTER (WHERE measure >= t.m) AS BIGINT) AS habit_users,
+       CAST(count(*) FILTER (WHERE measure >= t.m) AS DOUBLE) / count(*) * 100 AS habit_rate
+FROM measures CROSS JOIN range(1, 11) t(m) GROUP BY segment, t.m"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH t AS (
+  SELECT CAST(loaded_at AS DATE) AS load_date, {parse_date_sql('transaction_dt')} AS d
+  FROM bt_users_transactions
+)
+SELECT load_date, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE load_date - d > 1) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE d IS NULL) AS BIGINT) AS undated_rows,
+       CAST(max(load_date - d) AS INTEGER) AS max_lateness_days
+FROM t GROUP BY load_date"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL keyed by the name of the query it states."""
     return {
         "user_metrics": USER_METRICS_SQL,
+        "milestone_order_check": MILESTONE_ORDER_CHECK_SQL,
+        "onboarding_conflicts": ONBOARDING_CONFLICTS_SQL,
+        "habit_threshold_sweep": HABIT_THRESHOLD_SWEEP_SQL,
+        "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
         "ab_differences": AB_DIFFERENCES_SQL,
         "habit_summary": HABIT_SUMMARY_SQL,
         "habit_distribution": HABIT_DISTRIBUTION_SQL,
