@@ -42,6 +42,21 @@ def distinct_user_counts(tables: dict) -> DataFrame:
         for name, df in tables.items()])
 
 
+def extract_profile(tables: dict) -> DataFrame:
+    """Rows and distinct user ids per extract in one aggregate pass each.
+
+    ``n_rows`` is ``input_row_counts``' figure and ``n_users``
+    ``distinct_user_counts``' (a NULL id counting as one more value); the
+    batch job logs both from this single scan of each extract.
+    """
+    return _union([
+        df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("d"),
+               F.max(F.col("user_id").isNull().cast("int")).alias("has_null"))
+        .select(F.lit(name).alias("dataset"), F.col("n_rows"),
+                (F.col("d") + F.coalesce(F.col("has_null"), F.lit(0))).cast("bigint").alias("n_users"))
+        for name, df in tables.items()])
+
+
 def distinct_ids(df: DataFrame) -> DataFrame:
     """Distinct non-NULL user ids."""
     return df.where(F.col("user_id").isNotNull()).select("user_id").distinct()

@@ -62,8 +62,7 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str, fmt: str = "parque
     onboarding, transactions = tables[ONBOARDING_TABLE], tables[TRANSACTIONS_TABLE]
     parts = MetricsParts(onboarding, transactions)
     if log_audits:
-        _log_rows("input rows", audit.input_row_counts(tables))
-        _log_rows("distinct users", audit.distinct_user_counts(tables))
+        _log_rows("input rows and distinct users", audit.extract_profile(tables))
         _log_rows("onboarded users without transactions",
                   audit.users_without_transactions(onboarding, transactions)
                   .agg(F.count(F.lit(1)).alias("n_users")))

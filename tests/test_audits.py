@@ -37,3 +37,13 @@ def test_quality_report_counts(spark, request, folder):
     got = {(r.table_name, r.check_name, r.column_name): r.n_rows
            for r in q.quality_report(spark, base).collect()}
     assert got == expected_quality(base)
+
+
+def test_extract_profile_agrees_with_the_separate_counts(spark, odd_dir):
+    from onboardkit.operators import audit
+    from onboardkit.sources.raw import read_raw_tables
+    tables = read_raw_tables(spark, odd_dir)
+    profile = {r.dataset: (r.n_rows, r.n_users) for r in audit.extract_profile(tables).collect()}
+    rows = {r[0]: r[1] for r in audit.input_row_counts(tables).collect()}
+    users = {r[0]: r[1] for r in audit.distinct_user_counts(tables).collect()}
+    assert profile == {name: (rows[name], users[name]) for name in rows}
