@@ -8,6 +8,8 @@ fragment of a document, its least frequent shingles, is long enough that two
 linked documents must share a shingle of it; sharing one makes documents
 candidates. Candidates are then compared block by block: overlaps are counted
 fragment by fragment of the order, and the partial counts are summed per pair.
+Before that, a parity bitmap of each set (about a bit per shingle) gives a lower
+bound on how much two sets differ; only sets that may link are read in full.
 
 * Documents with equal sets are one set from the start, so a text copied a
   million times costs as much as one.
@@ -35,10 +37,10 @@ from onboardkit.llm.textscan import Words, mix, scan_words, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 75
-#: Most frequent shingles that get a place at the end of the order (3 MB to each task).
-FREQUENT_SHINGLES = 1 << 18
+#: Most frequent shingles that get a place at the end of the order (6 MB to each task).
+FREQUENT_SHINGLES = 1 << 19
 #: Times that a shingle must occur in one window of texts to count as frequent.
-FREQUENT_IN_WINDOW = 3
+FREQUENT_IN_WINDOW = 2
 #: Shingles after which a window of texts ends.
 WINDOW_SHINGLES = 4_000_000
 #: Most sets in a block; a larger candidate group is compared block by block.
@@ -79,13 +81,29 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _parity_bits(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bitmap per set: bit ``k`` is the parity of the shingles that hash to ``k``.
+
+    It has one to two bits per shingle, a power of two and 64 at least, so that
+    a longer bitmap folds onto a shorter one.
+    """
+    counts = np.diff(bounds)
+    sizes = 1 << np.maximum(np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64), 6)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    slots = (grams & (np.repeat(sizes, counts) - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(slots + np.repeat(starts[:-1], counts), minlength=starts[-1]) & 1
+    data = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(data)])
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     """One row per document with its set, and rows for shingles frequent in a window.
 
     Document rows have ``gram`` null: ``doc_id, n_shingles, set_id`` (null for an
-    empty set). The others have ``gram, seen``.
+    empty set) and ``bits``. The others have ``gram, seen``.
     """
-    schema = "doc_id long, n_shingles long, set_id long, gram long, seen long"
+    schema = "doc_id long, n_shingles long, set_id long, bits binary, gram long, seen long"
     names = [field.split()[0] for field in schema.split(", ")]
 
     def frequent(window: list[np.ndarray]) -> pa.RecordBatch:
@@ -95,7 +113,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
         often = seen >= FREQUENT_IN_WINDOW
         none = pa.nulls(int(often.sum()), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none, none, none, _long(grams[starts[often]]), pa.array(seen[often])], names)
+            [none, none, none, pa.nulls(len(none), pa.binary()), _long(grams[starts[often]]), pa.array(seen[often])], names)
 
     def run(batches):
         window, held, seen = [], 0, set()
@@ -105,7 +123,8 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                 none = pa.nulls(len(ids), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(words.row, len(ids)), pa.array(counts),
-                     pa.array(ids.view(np.int64), mask=counts == 0), none, none], names)
+                     pa.array(ids.view(np.int64), mask=counts == 0),
+                     _parity_bits(grams, bounds), none, none], names)
                 window.append(_take(grams, bounds, _first_seen(ids, seen))[0])
                 held += len(window[-1])
                 if held >= WINDOW_SHINGLES:
@@ -222,28 +241,62 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(heads or [np.zeros(0, int)]), np.concatenate(tails or [np.zeros(0, int)])
 
 
-def _compare(pct: int):
+def may_link(a: list[np.ndarray], sizes_a: np.ndarray, b: list[np.ndarray],
+             sizes_b: np.ndarray, pct: int) -> np.ndarray:
+    """Pairs of sets that may be similar enough, judged by their parity bitmaps.
+
+    Bitmaps differ in at most as many bits as the sets differ in shingles, so a
+    pair that is ruled out can't link.
+    """
+    total = sizes_a[:, None] + sizes_b[None]
+    room = total - 2 * -(-total * pct // (100 + pct))
+    near = np.minimum(sizes_a[:, None], sizes_b[None]) * 100 >= np.maximum(sizes_a[:, None], sizes_b[None]) * pct
+    lengths_a, lengths_b = (np.array([len(x) for x in side]) for side in (a, b))
+    for m in np.unique(lengths_a):
+        for n in np.unique(lengths_b):
+            rows, columns = np.flatnonzero(lengths_a == m), np.flatnonzero(lengths_b == n)
+            if not near[np.ix_(rows, columns)].any():
+                continue
+            width = min(m, n)
+            left, right = (np.bitwise_xor.reduce(np.stack([side[k] for k in at]).reshape(len(at), -1, width), axis=1)
+                           for side, at in ((a, rows), (b, columns)))
+            for k, row in enumerate(rows):
+                differ = np.bitwise_count(left[k] ^ right).sum(axis=1, dtype=np.int64)
+                near[row, columns] &= differ <= room[row, columns]
+    return near
+
+
+def _similar(a: list[np.ndarray], sizes_a: np.ndarray, b: list[np.ndarray],
+             sizes_b: np.ndarray, pct: int) -> np.ndarray:
+    """Pairs of sets that are similar enough, judged by their shingles."""
+    common = overlaps(a, b)
+    return common * 100 >= (sizes_a[:, None] + sizes_b[None] - common) * pct
+
+
+def _compare_groups(sets: DataFrame, groups: DataFrame, pct: int, test) -> DataFrame:
+    """Links ``a, b`` between sets of the same group that pass ``test``, as forests.
+
+    ``sets`` has ``set_id, n`` and the ``words`` that the test reads; ``groups``
+    has ``set_id, n, label``.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
-        sides = table["side"].to_numpy()
         sizes = table["n"].to_numpy().astype(np.int64)
-        column = table["grams"].combine_chunks()
-        values, offsets = column.flatten().to_numpy(), np.asarray(column.offsets) - column.offsets[0].as_py()
-        sets = [values[low:high] for low, high in zip(offsets[:-1], offsets[1:], strict=True)]
-        left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
-        if not len(left) or not len(right):
-            whole = [sets[k] for k in range(len(ids))]
-            common = overlaps(whole, whole)
-            linked = common * 100 >= (sizes[:, None] + sizes[None] - common) * pct
-        else:
-            common = overlaps([sets[k] for k in left], [sets[k] for k in right])
-            near = common * 100 >= (sizes[left][:, None] + sizes[right][None] - common) * pct
+        words = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["words"]]
+        right = table["side"].to_numpy() == 1
+        if right.any() and not right.all():
+            left, right = np.flatnonzero(~right), np.flatnonzero(right)
+            found = test([words[k] for k in left], sizes[left], [words[k] for k in right], sizes[right], pct)
             linked = np.zeros((len(ids), len(ids)), bool)
-            linked[np.ix_(left, right)] = near
-            linked[np.ix_(right, left)] = near.T
+            linked[np.ix_(left, right)] = found
+            linked[np.ix_(right, left)] = found.T
+        else:
+            linked = test(words, sizes, words, sizes, pct)
         a, b = spanning_links(linked)
         return pa.table({"a": ids[a], "b": ids[b]})
-    return run
+
+    return (_blocks(groups, pct).join(sets, "set_id").groupBy("label", "low", "high")
+            .applyInArrow(run, "a long, b long"))
 
 
 def _blocks(members: DataFrame, pct: int) -> DataFrame:
@@ -300,32 +353,33 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = scratch.save(describe_sets(docs, shingle_words))
     sets = described.where("gram is null").select("doc_id", "n_shingles", "set_id")
 
-    candidates = connected_components(
-        _candidate_links(docs, described, shingle_words, similarity_pct), scratch)
-    wanted = spark.sparkContext.broadcast(key_filter(candidates, "node"))
+    unique = (described.where("set_id is not null").dropDuplicates(["set_id"])
+              .select("set_id", F.col("n_shingles").alias("n"), F.col("bits").alias("words")))
+    def grouped(links: DataFrame) -> DataFrame:
+        labels = connected_components(links, scratch).withColumnRenamed("node", "set_id")
+        return scratch.save(unique.join(labels, "set_id"))
+
+    sharing = grouped(_candidate_links(docs, described, shingle_words, similarity_pct))
+    groups = grouped(_compare_groups(sharing.select("set_id", "n", "words"),
+                                     sharing.select("set_id", "n", "label"), similarity_pct, may_link))
+    groups = groups.select("set_id", "n", "label")
+    wanted = spark.sparkContext.broadcast(key_filter(groups, "set_id"))
 
-    def candidate_sets(batches):
+    def whole_sets(batches):
         seen: set[int] = set()
         for batch in batches:
             for _, grams, bounds, ids in _sets(batch["text"], shingle_words):
                 keep = may_contain(wanted.value, ids) & (np.diff(bounds) > 0)
                 keep[keep] = _first_seen(ids[keep], seen)
                 grams, bounds = _take(grams, bounds, keep)
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), _long(grams))
+                words = pa.Array.from_buffers(pa.binary(), int(keep.sum()), [
+                    None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(grams)])
                 yield pa.RecordBatch.from_arrays(
-                    [_long(ids[keep]), pa.array(np.diff(bounds).astype(np.int32)), lists],
-                    ["set_id", "n", "grams"])
-
-    wide = (docs.mapInArrow(candidate_sets, "set_id long, n int, grams array<long>")
-            .join(candidates.select(F.col("node").alias("set_id"), "label"), "set_id")
-            .dropDuplicates(["set_id"]))
-    wide = scratch.save(wide)
-    dealt = _blocks(wide.select("set_id", "label", "n"), similarity_pct)
-    links = (dealt.join(wide.select("set_id", "n", "grams"), "set_id")
-             .groupBy("label", "low", "high")
-             .applyInArrow(_compare(similarity_pct), "a long, b long"))
+                    [_long(ids[keep]), pa.array(np.diff(bounds)), words], ["set_id", "n", "words"])
+
+    whole = docs.mapInArrow(whole_sets, "set_id long, n long, words binary").dropDuplicates(["set_id"])
+    links = _compare_groups(whole, groups, similarity_pct, _similar)
     labels = connected_components(links, scratch)
-    scratch.drop(wide, candidates)
 
     own = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = own.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
