@@ -107,10 +107,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def scan_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator[Words]:
-    """Yield the words of a string array, slice by slice, with ASCII capitals folded."""
+def scan_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True) -> Iterator[Words]:
+    """Yield the words of a string array, slice by slice; ``fold`` makes A-Z lower case."""
     for row, data, bounds in text_slices(texts):
-        data = _LOWER[data]
+        if fold:
+            data = _LOWER[data]
         inside = word_bytes[data]
         before = np.empty_like(inside)
         before[:1] = False
