@@ -2,15 +2,53 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from onboardkit.llm import jaccard_join, mixing, packing, quality_rules, secret_scan, vector_join
 
-from onboardkit.llm import jaccard_join
+#: Token shares of languages in the training mix.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
-def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer for packing, in ``folder`` or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding with its links to near copies of the same label."""
+    return vector_join.link_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return quality_rules.quality_report(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's credentials, and how many of them look live."""
+    return secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each document is to occur for the languages to reach their token shares."""
+    return mixing.document_rates(read_table(spark, sf_dir, "documents"), LANGUAGE_WEIGHTS)
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
-    return jaccard_join.link_components(_table(spark, sf_dir, "documents"))
+    return jaccard_join.link_components(read_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
