@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from onboardkit.llm.scratch import Scratch
 
 #: Labelled documents to learn from: more are thinned out by hash to about this number.
-LEARN_FROM = 20_000
+LEARN_FROM = 10_000
 #: Words that stand for each domain.
 DOMAIN_WORDS = 60
 #: Share of the labelled documents in which such a word occurs, at least.
@@ -154,20 +154,22 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
     return steps
 
 
-def _copies() -> Column:
-    """Whole copies whose expected number is the rate; the same for equal rows in every run."""
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    return (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("long")).cast("int")
+def _draw() -> Column:
+    """A number from 0 to 1 for a document, the same for equal rows in every run."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _rated(docs: DataFrame, domain_col: str, targets: dict[str, float]) -> tuple[DataFrame, DomainModel]:
-    """Documents with their memberships and ``_rate``."""
-    model = learn_domains(docs.select("doc_id", "text", F.col(domain_col).alias("domain")))
+def _copies(rate: str, draw: str) -> Column:
+    """Whole copies whose expected number is the rate."""
+    return (F.floor(rate) + (F.col(draw) < F.col(rate) - F.floor(rate)).cast("long")).cast("int")
+
+
+def _fit(docs: DataFrame, targets: dict[str, float]) -> tuple[DataFrame, DomainModel, list[list[float]]]:
+    """Stored memberships of ``doc_id, text, domain`` rows, the model and the fitted corrections."""
+    model = learn_domains(docs)
     scratch = Scratch(docs.sparkSession, "mixing")
-    members = scratch.save(with_memberships(docs.select("text"), model).drop("text"))
-    steps = fit_rates(members, model.domains, targets)
-    scratch.drop(members)
-    return with_memberships(docs, model).withColumn("_rate", rate_after(steps)), model
+    members = scratch.save(with_memberships(docs.select("doc_id", "text", _draw().alias("_draw")), model).drop("text"))
+    return members, model, fit_rates(members, model.domains, targets)
 
 
 def document_rates(docs: DataFrame, targets: dict[str, float], domain_col: str = "lang") -> DataFrame:
@@ -179,16 +181,20 @@ def document_rates(docs: DataFrame, targets: dict[str, float], domain_col: str =
     if it always is, every rate is 1. A null or blank text has no tokens. Repeated
     rows get the same rate. Other columns are ignored.
     """
-    rated, model = _rated(docs.select("doc_id", "text", F.col(domain_col).alias("domain")), "domain", targets)
+    members, model, steps = _fit(docs.select("doc_id", "text", F.col(domain_col).alias("domain")), targets)
     pairs = [x for k, d in enumerate(model.domains) for x in (F.lit(d), F.col(f"_p{k}"))]
-    members = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-    return rated.select("doc_id", F.col("_tokens").alias("n_tokens"), members.alias("memberships"),
-                        F.col("_rate").alias("rate"), _copies().alias("copies"))
+    memberships = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+    return members.withColumn("rate", rate_after(steps)).select(
+        "doc_id", F.col("_tokens").alias("n_tokens"), memberships.alias("memberships"),
+        "rate", _copies("rate", "_draw").alias("copies"))
 
 
 def mix(docs: DataFrame, targets: dict[str, float], domain_col: str = "lang") -> DataFrame:
     """The mixed corpus: every document as often as its rate says, with all its columns."""
-    rated, _ = _rated(docs, domain_col, targets)
+    _, model, steps = _fit(docs.select("doc_id", "text", F.col(domain_col).alias("domain")), targets)
     keep = [F.col(f"`{c}`") for c in docs.columns]
+    rated = with_memberships(docs.withColumn("_draw", _draw()), model).select(
+        *keep, "_draw", rate_after(steps).alias("_rate"))
     # No filter on the number of copies: it would be pushed down and compute the memberships again.
-    return rated.select(*keep, F.explode(F.array_repeat(F.lit(0), _copies())).alias("_copy")).select(*keep)
+    times = F.array_repeat(F.lit(0), _copies("_rate", "_draw"))
+    return rated.select(*keep, F.explode(times).alias("_copy")).select(*keep)

@@ -25,10 +25,10 @@ from onboardkit.llm.textscan import Words, scan_words
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
-#: Tokens after which a pool is packed and written out (32 MB).
-POOL_TOKENS = 8_000_000
+#: Tokens after which a pool is packed and written out (8 MB).
+POOL_TOKENS = 2_000_000
 #: Distinct words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 #: Marks that the tokenizer splits from letters whatever stands beside them.
 #: The apostrophe is not among them: it can begin an ending such as 's.

@@ -29,7 +29,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PCT = 30
 
 #: Most labelled documents that rules are learned from, the first by hash of their id.
-LEARN_FROM = 50_000
+LEARN_FROM = 20_000
 #: Thresholds tried for each statistic: its quantiles among labelled documents.
 THRESHOLDS = 24
 MAX_RULES = 8
