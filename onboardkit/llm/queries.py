@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onboardkit.llm import jaccard_join, mixing, packing, quality_rules, secret_scan, vector_join
+from onboardkit.llm import (
+    disclosure, jaccard_join, language_id, mixing, packing, passage_dedup, quality_rules, secret_scan,
+    toxicity, vector_join)
 
 #: Token shares of languages in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -52,3 +54,23 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place of every passage that occurs in more than one document."""
+    return passage_dedup.repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score."""
+    return toxicity.score_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data and the words that reveal it."""
+    return disclosure.scan_personal(read_table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language."""
+    return language_id.identify_language(read_table(spark, sf_dir, "documents"))

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: start and end in code points (end exclusive), place of the kind in its list, and a
-#: hash of what was found, equal wherever the same thing occurs.
-Found = tuple[int, int, int, int]
+#: hash of what was found, equal wherever the same thing occurs. A span that only
+#: matters because of another one also has that one's hash and a hash of its surroundings.
+Found = tuple[int, int, int, int] | tuple[int, int, int, int, int, int]
+_FIELDS = ("start", "end", "kind", "key", "near", "context")
 
-_FOUND = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("key", pa.int64())]))
+_FOUND = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("key", pa.int64()),
+                            ("near", pa.int64()), ("context", pa.int64())]))
 
 
 def key_of(value: str) -> int:
@@ -56,7 +59,7 @@ def find_spans(docs: DataFrame, find: Callable[[str], list[Found]], kinds: list[
             found = [find(text) if text else [] for text in batch["text"].to_pylist()]
             digests = [hashlib.sha256(listing([f for f in spans if f[2] < base_kinds], kinds).encode()).hexdigest()
                        if spans else nothing for spans in found]
-            lists = pa.array([[dict(zip(("start", "end", "kind", "key"), f, strict=True)) for f in spans]
+            lists = pa.array([[dict(zip(_FIELDS, f, strict=False)) for f in spans]
                               for spans in found], _FOUND)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[name] for name in kept), pa.array(np.arange(row, row + len(found))), lists, pa.array(digests)],
@@ -65,7 +68,7 @@ def find_spans(docs: DataFrame, find: Callable[[str], list[Found]], kinds: list[
 
     fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in kept)
     return docs.mapInArrow(run, f"{fields}, row long, found array<struct<start: int, end: int, kind: int, "
-                                "key: long>>, base_sha256 string")
+                                "key: long, near: long, context: long>>, base_sha256 string")
 
 
 def count_kind(found: str, kind: int) -> Column:
