@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,34 @@ def _canonical(links: DataFrame, a, b) -> DataFrame:
             .where("a < b").distinct())
 
 
+def component_roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a square, symmetric link matrix, the first row of its component."""
+    roots = np.full(len(linked), -1)
+    for root in range(len(linked)):
+        front = [root] if roots[root] < 0 else []
+        roots[front] = root
+        while front:
+            found = np.flatnonzero(linked[front.pop()] & (roots < 0))
+            roots[found] = root
+            front.extend(found.tolist())
+    return roots
+
+
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as the given ones do, from one node of each component."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        parent[top(x)] = top(y)
+    links = [(top(node), node) for node in list(parent)]
+    return tuple(np.array([link for link in links if link[0] != link[1]], np.int64).reshape(-1, 2).T)
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Label each linked node with a node of its component.
 
@@ -49,11 +78,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     if not pointers:
         return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
     scratch.drop(links)
-    labels = pointers[0].select("node", F.col("to").alias("label"))
-    for step in pointers[1:]:
-        step = step.select(F.col("node").alias("label"), "to")
-        labels = labels.join(step, "label", "left").select(
-            "node", F.coalesce("to", "label").alias("label"))
+    labels = pointers[-1].select("node", F.col("to").alias("label"))
+    for step in reversed(pointers[:-1]):
+        later = labels.select(F.col("node").alias("to"), "label")
+        labels = step.join(later, "to", "left").select("node", F.coalesce("label", "to").alias("label"))
     labels = scratch.save(labels)
     scratch.drop(*pointers)
     return labels

@@ -17,7 +17,7 @@ bound on how much two sets differ; only sets that may link are read in full.
   documents share makes no candidates. Only the order depends on the bounded
   table of frequent shingles; any order gives the same links.
 * Shared shingles are chained, not paired: a shingle in ``m`` sets gives at
-  most ``m - 1`` candidate links. Linked pairs are reduced to a spanning forest
+  most ``m - 1`` candidate links. Linked pairs are reduced to their components
   inside the task that finds them.
 """
 
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onboardkit.llm.components import connected_components
+from onboardkit.llm.components import component_roots, connected_components, star_links
 from onboardkit.llm.keyfilter import key_filter, may_contain
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.textscan import Words, mix, scan_words, shingle_sets
@@ -191,7 +191,7 @@ def _candidate_links(docs: DataFrame, described: DataFrame, size: int, pct: int)
             link = ((gram[1:] == gram[:-1]) & (ids[1:] != ids[:-1])
                     & (n[:-1] * 100 >= n[1:].astype(np.int64) * pct))
             pairs = np.unique(np.stack([ids[:-1][link], ids[1:][link]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, star_links(*pairs))), ["a", "b"])
 
     return (docs.mapInArrow(first_fragments, "gram long, n int, set_id long")
             .repartition("gram").sortWithinPartitions("gram", "n", "set_id")
@@ -222,25 +222,6 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of a square, symmetric link matrix, as two index arrays."""
-    todo = np.ones(len(linked), bool)
-    heads, tails = [], []
-    for root in range(len(linked)):
-        if not todo[root]:
-            continue
-        todo[root] = False
-        front = [root]
-        while front:
-            node = front.pop()
-            found = np.flatnonzero(linked[node] & todo)
-            todo[found] = False
-            heads.append(np.full(len(found), node))
-            tails.append(found)
-            front.extend(found.tolist())
-    return np.concatenate(heads or [np.zeros(0, int)]), np.concatenate(tails or [np.zeros(0, int)])
-
-
 def may_link(a: list[np.ndarray], sizes_a: np.ndarray, b: list[np.ndarray],
              sizes_b: np.ndarray, pct: int) -> np.ndarray:
     """Pairs of sets that may be similar enough, judged by their parity bitmaps.
@@ -274,10 +255,12 @@ def _similar(a: list[np.ndarray], sizes_a: np.ndarray, b: list[np.ndarray],
 
 
 def _compare_groups(sets: DataFrame, groups: DataFrame, pct: int, test) -> DataFrame:
-    """Links ``a, b`` between sets of the same group that pass ``test``, as forests.
+    """Join sets of the same group that pass ``test``, directly or through others.
 
     ``sets`` has ``set_id, n`` and the ``words`` that the test reads; ``groups``
-    has ``set_id, n, label``.
+    has ``set_id, n, label``. Returns ``node, label`` for sets that link: a set and
+    one that it is joined to. ``whole`` tells that the group was compared at once,
+    so that the label already stands for the component.
     """
     def run(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
@@ -292,11 +275,13 @@ def _compare_groups(sets: DataFrame, groups: DataFrame, pct: int, test) -> DataF
             linked[np.ix_(right, left)] = found.T
         else:
             linked = test(words, sizes, words, sizes, pct)
-        a, b = spanning_links(linked)
-        return pa.table({"a": ids[a], "b": ids[b]})
+        roots = component_roots(linked)
+        some = np.isin(roots, roots[roots != np.arange(len(roots))])
+        whole = np.full(int(some.sum()), table["low"].null_count == len(ids))
+        return pa.table({"node": ids[some], "label": ids[roots[some]], "whole": whole})
 
     return (_blocks(groups, pct).join(sets, "set_id").groupBy("label", "low", "high")
-            .applyInArrow(run, "a long, b long"))
+            .applyInArrow(run, "node long, label long, whole boolean"))
 
 
 def _blocks(members: DataFrame, pct: int) -> DataFrame:
@@ -355,13 +340,18 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     unique = (described.where("set_id is not null").dropDuplicates(["set_id"])
               .select("set_id", F.col("n_shingles").alias("n"), F.col("bits").alias("words")))
-    def grouped(links: DataFrame) -> DataFrame:
-        labels = connected_components(links, scratch).withColumnRenamed("node", "set_id")
-        return scratch.save(unique.join(labels, "set_id"))
-
-    sharing = grouped(_candidate_links(docs, described, shingle_words, similarity_pct))
-    groups = grouped(_compare_groups(sharing.select("set_id", "n", "words"),
-                                     sharing.select("set_id", "n", "label"), similarity_pct, may_link))
+    def merged(found: DataFrame) -> DataFrame:
+        found = scratch.save(found)
+        parts = found.where("not whole").select(F.col("label").alias("a"), F.col("node").alias("b"))
+        return found.where("whole").select("node", "label").union(connected_components(parts, scratch))
+
+    def described_groups(labels: DataFrame) -> DataFrame:
+        return scratch.save(unique.join(labels.withColumnRenamed("node", "set_id"), "set_id"))
+
+    sharing = described_groups(connected_components(
+        _candidate_links(docs, described, shingle_words, similarity_pct), scratch))
+    groups = described_groups(merged(_compare_groups(
+        sharing.select("set_id", "n", "words"), sharing.select("set_id", "n", "label"), similarity_pct, may_link)))
     groups = groups.select("set_id", "n", "label")
     wanted = spark.sparkContext.broadcast(key_filter(groups, "set_id"))
 
@@ -378,8 +368,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [_long(ids[keep]), pa.array(np.diff(bounds)), words], ["set_id", "n", "words"])
 
     whole = docs.mapInArrow(whole_sets, "set_id long, n long, words binary").dropDuplicates(["set_id"])
-    links = _compare_groups(whole, groups, similarity_pct, _similar)
-    labels = connected_components(links, scratch)
+    labels = merged(_compare_groups(whole, groups, similarity_pct, _similar))
 
     own = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = own.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

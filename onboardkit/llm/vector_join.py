@@ -9,7 +9,7 @@ epsilon. Inside a task, an interval pair is halved again and again, skipping
 parts that are provably distant, until small parts are compared exactly.
 
 Equal vectors are one vector with a count. Links are counted per vector and
-reduced to a spanning forest where they are found, so a dense group of ``m``
+reduced to their components where they are found, so a dense group of ``m``
 near copies never becomes ``m * m`` rows.
 """
 
@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onboardkit.llm.components import connected_components
-from onboardkit.llm.jaccard_join import spanning_links
+from onboardkit.llm.components import component_roots, connected_components
 from onboardkit.llm.scratch import Scratch
 
 MIN_COSINE = 0.98
@@ -178,7 +177,9 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             np.fill_diagonal(linked, False)
         counts = linked @ copies.astype(np.float64)
         some = np.flatnonzero(counts)
-        a, b = spanning_links(linked)
+        a = component_roots(linked)
+        b = np.flatnonzero(a != np.arange(len(a)))
+        a = a[b]
         return pa.table({
             "a": np.concatenate([nodes[a], nodes[some]]),
             "b": pa.array(np.concatenate([nodes[b], nodes[some]])),
