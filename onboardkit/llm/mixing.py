@@ -192,9 +192,8 @@ def document_rates(docs: DataFrame, targets: dict[str, float], domain_col: str =
 def mix(docs: DataFrame, targets: dict[str, float], domain_col: str = "lang") -> DataFrame:
     """The mixed corpus: every document as often as its rate says, with all its columns."""
     _, model, steps = _fit(docs.select("doc_id", "text", F.col(domain_col).alias("domain")), targets)
-    keep = [F.col(f"`{c}`") for c in docs.columns]
-    rated = with_memberships(docs.withColumn("_draw", _draw()), model).select(
-        *keep, "_draw", rate_after(steps).alias("_rate"))
+    whole = docs.select(F.struct("*").alias("whole"), "text", _draw().alias("_draw"))
+    rated = with_memberships(whole, model).select("whole", "_draw", rate_after(steps).alias("_rate"))
     # No filter on the number of copies: it would be pushed down and compute the memberships again.
     times = F.array_repeat(F.lit(0), _copies("_rate", "_draw"))
-    return rated.select(*keep, F.explode(times).alias("_copy")).select(*keep)
+    return rated.select("whole", F.explode(times).alias("copy")).select("whole.*")

@@ -252,7 +252,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_FROM))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rules = learn_rules(with_statistics(sample))
-    keep = [F.col(f"`{name}`") for name in docs.columns]
+    whole = docs.select(F.struct("*").alias("whole"), "text")
     # A filter would be pushed down and compute the statistics once for every use in the rules.
     times = judge(F.col("stats"), rules).cast("int")
-    return with_statistics(docs).select(*keep, F.explode(F.array_repeat(F.lit(0), times)).alias("_kept")).select(*keep)
+    return with_statistics(whole).select("whole", F.explode(F.array_repeat(F.lit(0), times)).alias("kept")).select("whole.*")
