@@ -12,7 +12,9 @@ documents leaves little padding; more would hardly leave less.
 
 from __future__ import annotations
 
+import os
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,9 @@ SEPARATOR_ID = 1
 #: Tokens after which a pool is packed and written out (8 MB).
 POOL_TOKENS = 2_000_000
 #: Distinct words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+#: Words that are given to the tokenizer together; its answers take far more room than the ids.
+ENCODE_AT_ONCE = 2_000
 
 #: Marks that the tokenizer splits from letters whatever stands beside them.
 #: The apostrophe is not among them: it can begin an ending such as 's.
@@ -51,7 +55,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._index: dict[int, int] = {}
-        self._parts: dict[str, list[int]] = {}
+        self._parts: dict[str, bytes] = {}
         self._start = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
@@ -65,11 +69,13 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         split = [self._split(word) for word in words]
         new = list({part for parts in split for part in parts if part not in self._parts})
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._parts.update(zip(new, (x.ids for x in found), strict=True))
-        ids = [[i for part in parts for i in self._parts[part]] for parts in split]
-        self._start = np.concatenate([self._start, self._start[-1] + np.cumsum([len(x) for x in ids])])
-        self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.uint32)])
+        for k in range(0, len(new), ENCODE_AT_ONCE):
+            some = new[k:k + ENCODE_AT_ONCE]
+            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._parts.update((part, array("I", x.ids).tobytes()) for part, x in zip(some, found, strict=True))
+        ids = [b"".join(map(self._parts.__getitem__, parts)) for parts in split]
+        self._start = np.concatenate([self._start, self._start[-1] + np.cumsum([len(x) // 4 for x in ids])])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, with bounds per text."""
@@ -154,6 +160,8 @@ _tokenizers: dict[str, WordTokenizer] = {}
 def _tokenizer(path: str) -> WordTokenizer:
     """The worker's tokenizer, which keeps what it remembers from task to task."""
     if path not in _tokenizers:
+        # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]
 
