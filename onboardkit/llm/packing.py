@@ -29,8 +29,8 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
 #: Tokens after which a pool is packed and written out (8 MB).
 POOL_TOKENS = 2_000_000
-#: Distinct words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers; about 200 MB; beyond that it starts anew.
+REMEMBERED_WORDS = 800_000
 #: Words that are given to the tokenizer together; its answers take far more room than the ids.
 ENCODE_AT_ONCE = 2_000
 
