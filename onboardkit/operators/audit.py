@@ -178,7 +178,7 @@ def duplicate_transaction_audit(transactions: DataFrame) -> DataFrame:
 
 def late_arrival_report(transactions_raw: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per UTC load day: rows, late rows, undated rows and the largest lateness."""
-    load_date = F.to_date(F.col("loaded_at"))
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     lateness = F.datediff(load_date, parse_date_text(TRANSACTION_DATE_COLUMN))
     return transactions_raw.select(load_date.alias("load_date"), lateness.alias("lateness")) \
         .groupBy("load_date").agg(
@@ -263,5 +263,5 @@ def current_users(users_raw: DataFrame) -> DataFrame:
         F.max(F.struct("updated_at", *rest)).alias("v"))
     return latest.select("user_id", *[F.col(f"v.{c}").alias(c) for c in rest],
                          F.col("v.updated_at").alias("updated_at")) \
-        .withColumn("acquisition_channel", F.lower(F.trim(F.col("acquisition_channel")))) \
+        .withColumn("acquisition_channel", F.lower(strip_space(F.col("acquisition_channel")))) \
         .select(*users_raw.columns)

@@ -57,8 +57,12 @@ def table_status(metrics: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header row (one part file per task)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV folder with a header row (one part file per task).
+
+    White space around values is kept: ids compare exactly.
+    """
+    df.write.mode("overwrite").csv(path, header=True, ignoreLeadingWhiteSpace=False,
+                                   ignoreTrailingWhiteSpace=False)
 
 
 def stamp(now: _dt.datetime | None = None) -> str:

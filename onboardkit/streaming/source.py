@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onboardkit.config import TRANSACTIONS_TABLE
 from onboardkit.schemas import TRANSACTIONS_RAW
+from onboardkit.session import is_folder
 
 
 def transaction_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -31,8 +32,14 @@ def transaction_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
 
 
 def extract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The transaction extract of an extracts folder, read as a stream."""
-    return transaction_stream(spark, base_dir, file_pattern=f"{TRANSACTIONS_TABLE}.parquet")
+    """The transaction extract of an extracts folder, read as a stream.
+
+    The extract may be one file or a folder of part files.
+    """
+    name = f"{TRANSACTIONS_TABLE}.parquet"
+    if is_folder(spark, f"{base_dir}/{name}"):
+        return transaction_stream(spark, f"{base_dir}/{name}")
+    return transaction_stream(spark, base_dir, file_pattern=name)
 
 
 def run_until_caught_up(writer, checkpoint: str, available_now: bool = True):
