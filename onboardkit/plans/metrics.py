@@ -78,7 +78,11 @@ class MetricsParts:
             per_user = segments_and_measures(
                 user_segment_partials(self.activity, cfg.habit_rules,
                                       cfg.window_start, cfg.window_end),
-                cfg.habit_rules).where(F.col("segment").isNotNull())
+                cfg.habit_rules)
+            #: Measures of every user with transactions, with or without a segment.
+            self.all_measures = per_user.select(
+                "user_id", *[measure_column(i) for i in range(len(cfg.habit_rules))])
+            per_user = per_user.where(F.col("segment").isNotNull())
             self.segments = per_user.select("user_id", "segment")
             self.measures = per_user.select(
                 "user_id", *[measure_column(i) for i in range(len(cfg.habit_rules))])
@@ -91,6 +95,7 @@ class MetricsParts:
             self.measures = habit_measures(
                 self.activity.where(in_window(cfg.window_start, cfg.window_end)),
                 cfg.habit_rules)
+            self.all_measures = self.measures
             base = ob.join(self.segments, "user_id", "inner") \
                 .join(self.measures, "user_id", "left")
         self.enriched = fill_measures(base, cfg.habit_rules) \

@@ -18,7 +18,7 @@ from onboardkit.config import (
     ONBOARDING_TABLE, SEGMENT_SELLERS, TRANSACTIONS_TABLE, USERS_TABLE,
 )
 from onboardkit.operators import approx, audit, cohorts, experiment, incremental, models, reports
-from onboardkit.operators.habit import fill_measures, habit_flag
+from onboardkit.operators.habit import fill_measures, habit_flag, measure_column
 from onboardkit.operators.prepare import (
     dedupe_onboarding, flags_from_dates, resolve_segments, segment_votes, type_onboarding,
 )
@@ -102,18 +102,13 @@ def window_rows(parts: MetricsParts) -> DataFrame:
 
 
 def _habit_part(parts: MetricsParts, segment: int) -> DataFrame:
+    """Users of a segment with activity that counts, from the measures the metrics are built on."""
     rule_index = [i for i, r in enumerate(parts.config.habit_rules) if r.segment == segment][0]
     rule = parts.config.habit_rules[rule_index]
-    win = window_rows(parts).where(F.col("user_segment") == segment)
-    if rule.types is not None:
-        win = win.where(F.col("type").isin(*rule.types))
-    if rule.measure == "active_days":
-        measure = F.count_distinct("transaction_dt").alias("active_days")
-    else:
-        measure = F.count(F.lit(1)).alias("collections")
-    out = win.groupBy("user_id", "ab_group").agg(measure)
-    name = out.columns[-1]
-    return out.withColumn("habito_calc", (F.col(name) >= rule.minimum).cast("int"))
+    name = "active_days" if rule.measure == "active_days" else "collections"
+    return parts.enriched.where((F.col("segment") == segment) & (F.col(measure_column(rule_index)) > 0)).select(
+        "user_id", "ab_group", F.col(measure_column(rule_index)).cast("bigint").alias(name),
+        (F.col(measure_column(rule_index)) >= rule.minimum).cast("int").alias("habito_calc"))
 
 
 def habit_active_days(spark, base_dir):
@@ -437,7 +432,7 @@ def duplicate_impact_on_habit(spark, base_dir):
     once = MetricsParts(onboarding, transactions.distinct(), parts.config)
     rules = parts.config.habit_rules
     recomputed = parts.metrics.select("user_id", "segment", "habito_calc") \
-        .join(once.measures, "user_id", "left")
+        .join(once.all_measures, "user_id", "left")
     recomputed = fill_measures(recomputed, rules) \
         .withColumn("habito_without_repeats", habit_flag(rules))
     return recomputed.where(F.col("habito_calc") != F.col("habito_without_repeats")).select(

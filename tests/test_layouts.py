@@ -54,3 +54,19 @@ def test_channels_lose_white_space_of_any_kind(spark):
     users = spark.createDataFrame([("u", "\t Organic\n", datetime(2024, 1, 1))],
                                   "user_id string, acquisition_channel string, updated_at timestamp")
     assert current_users(users).first()["acquisition_channel"] == "organic"
+
+
+def test_repeats_that_decide_a_segment_vote_do_not_undo_a_habit(spark, tmp_path):
+    """Repeated rows win the user's vote; counted once, the vote is NULL, but the days are the same."""
+    from onboardkit.plans import queries
+    onboarding = [("u", "2024-01-01", None, None, None, 1, 1, 1)]
+    log = [("u", f"2024-01-0{day}", 1 if day == 2 else None, 1, datetime(2024, 1, day)) for day in range(2, 8)]
+    log += [log[0]] * 8
+    spark.createDataFrame(onboarding, "user_id string, first_login_dt string, activacion_dt string, setup_dt string, "
+                          "habito_dt string, activacion int, setup int, return int") \
+        .write.parquet(str(tmp_path / "lk_onboarding.parquet"))
+    spark.createDataFrame(log, "user_id string, transaction_dt string, segment int, type int, loaded_at timestamp") \
+        .write.parquet(str(tmp_path / "bt_users_transactions.parquet"))
+    assert queries.user_metrics(spark, str(tmp_path)).first()["habito_calc"] == 1
+    assert queries.duplicate_impact_on_habit(spark, str(tmp_path)).count() == 0
+    assert queries.habit_active_days(spark, str(tmp_path)).first()["active_days"] == 6
