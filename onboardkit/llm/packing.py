@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
 #: Tokens after which a pool is packed and written out (8 MB).
 POOL_TOKENS = 2_000_000
-#: Distinct words whose ids a worker remembers; about 200 MB; beyond that it starts anew.
+#: Distinct words whose ids a worker remembers; about 50 MB; beyond that it starts anew.
 REMEMBERED_WORDS = 800_000
 #: Words that are given to the tokenizer together; its answers take far more room than the ids.
 ENCODE_AT_ONCE = 2_000
@@ -39,6 +39,41 @@ ENCODE_AT_ONCE = 2_000
 _MARKS = string.punctuation.replace("'", "")
 
 
+class TokenTable:
+    """Token ids by 64-bit key, in flat arrays: tens of bytes an entry, not hundreds."""
+
+    def __init__(self):
+        self._keys = np.zeros(0, np.uint64)
+        self._rows = np.zeros(0, np.int64)
+        self._start = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys are not in the table."""
+        if not len(self):
+            return np.ones(len(keys), bool)
+        return self._keys[np.minimum(np.searchsorted(self._keys, keys), len(self) - 1)] != keys
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Add new keys, in ascending order; ``ids`` are those of all keys in a row."""
+        at = np.searchsorted(self._keys, keys)
+        self._rows = np.insert(self._rows, at, np.arange(len(self), len(self) + len(keys)))
+        self._keys = np.insert(self._keys, at, keys)
+        self._start = np.concatenate([self._start, self._start[-1] + np.cumsum(counts)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def ids_of(self, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``keys[order]`` in a row, with bounds per entry. All keys are in the table."""
+        row = self._rows[np.searchsorted(self._keys, keys)]
+        start, count = self._start[row], self._start[row + 1] - self._start[row]
+        count = count[order]
+        bounds = np.concatenate([[0], np.cumsum(count)])
+        return self._ids[np.arange(bounds[-1]) + np.repeat(start[order] - bounds[:-1], count)], bounds
+
+
 class WordTokenizer:
     """Token ids of texts, word by word.
 
@@ -51,13 +86,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._index: dict[int, int] = {}
-        self._parts: dict[str, bytes] = {}
-        self._start = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._words, self._parts = TokenTable(), TokenTable()
 
     def _split(self, word: str) -> list[str]:
         """The word's letters and the marks after them, if it is made of these alone."""
@@ -66,36 +95,35 @@ class WordTokenizer:
             return [letters.lower(), word[len(letters):]]
         return [word.lower() if word.isalpha() else word]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         split = [self._split(word) for word in words]
-        new = list({part for parts in split for part in parts if part not in self._parts})
+        parts = [part for found in split for part in found]
+        hashes = np.fromiter(map(hash, parts), np.int64, len(parts)).view(np.uint64)
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        new = np.flatnonzero(self._parts.lacks(distinct))
         for k in range(0, len(new), ENCODE_AT_ONCE):
             some = new[k:k + ENCODE_AT_ONCE]
-            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._parts.update((part, array("I", x.ids).tobytes()) for part, x in zip(some, found, strict=True))
-        ids = [b"".join(map(self._parts.__getitem__, parts)) for parts in split]
-        self._start = np.concatenate([self._start, self._start[-1] + np.cumsum([len(x) // 4 for x in ids])])
-        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint32)])
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(
+                [parts[i] for i in first[some].tolist()], add_special_tokens=False)]
+            self._parts.add(distinct[some], np.fromiter(chain.from_iterable(found), np.uint32),
+                            np.fromiter(map(len, found), np.int64, len(found)))
+        ids, bounds = self._parts.ids_of(distinct, inverse)
+        ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
+        self._words.add(keys, ids, np.diff(bounds[ends], prepend=0))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, with bounds per text."""
-        if len(self._index) > REMEMBERED_WORDS:
-            self._forget()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._parts = TokenTable(), TokenTable()
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._index]
-        if new:
+        new = self._words.lacks(distinct)
+        if new.any():
             data = words.data.tobytes()
             at = first[new]
-            self._learn([data[i:j].decode() for i, j in zip(
+            self._learn(distinct[new], [data[i:j].decode() for i, j in zip(
                 words.start[at].tolist(), words.end[at].tolist(), strict=True)])
-            self._index.update(zip([keys[k] for k in new], range(len(self._index), len(self._index) + len(new)),
-                                   strict=True))
-        row = np.fromiter(map(self._index.__getitem__, keys), np.int64, len(keys))[inverse]
-        start, count = self._start[row], self._start[row + 1] - self._start[row]
-        bounds = np.concatenate([[0], np.cumsum(count)])
-        take = np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], count)
-        return self._ids[take], bounds[words.first]
+        ids, bounds = self._words.ids_of(distinct, inverse)
+        return ids, bounds[words.first]
 
 
 class OpenWindows:
