@@ -3,17 +3,14 @@
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
   which merges fixed-size registers map-side, so a distinct count costs
   one small partial state per task instead of a shuffle of all ids;
-* heavy hitters use the two-pass frequent-items method: each task keeps
-  its local heavy ids, and only that bounded candidate set is counted
-  exactly in a second pass.
+* heavy hitters come from Spark's frequent-items sketch, whose bounded
+  candidate set is counted exactly in a second pass.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,39 +35,19 @@ def daily_active_users_approx(transactions_raw: DataFrame, rsd: float = 0.01) ->
         F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est"))
 
 
-def _local_candidates(share: float):
-    """Per task: ids holding at least ``share`` of the task's own rows."""
-    def run(batches):
-        counts: dict = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for uid, c in pdf["user_id"].value_counts().items():
-                counts[uid] = counts.get(uid, 0) + int(c)
-        keep = [uid for uid, c in counts.items() if c >= share * n]
-        yield pd.DataFrame({"user_id": pd.Series(keep, dtype="object")})
-    return run
-
-
-def heavy_hitters_approx(transactions: DataFrame, share: float = 0.01,
-                         max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def heavy_hitters_approx(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all rows, with their row counts.
 
-    Two passes, no full shuffle of the id column.  A user above ``share``
-    of all rows holds at least ``share`` of the rows of some task (if it
-    held less in every task it would hold less overall), so each task keeps
-    only its local heavy ids: at most ``1 / share`` per task.  The union of
-    candidates is therefore bounded by ``tasks / share`` rows, which is the
-    checked bound for broadcasting it; beyond ``max_broadcast_rows`` the
-    semi-join shuffles instead.  Candidates are then counted exactly.
+    Two passes, no full shuffle of the id column.  A frequent-items sketch
+    with a few hundred counters never misses an id above its support, so half
+    of ``share`` as support is safe; its candidates, at most a few hundred,
+    are then counted exactly.
     """
     ids = transactions.where(F.col("user_id").isNotNull()).select("user_id")
     n = transactions.agg(F.count(F.lit(1))).scalar()
-    candidates = ids.mapInPandas(_local_candidates(share), "user_id string").distinct()
-    bound = ids.rdd.getNumPartitions() / share
-    if bound <= max_broadcast_rows:
-        candidates = F.broadcast(candidates)
-    counted = ids.join(candidates, "user_id", "left_semi") \
+    candidates = ids.freqItems(["user_id"], share / 2) \
+        .select(F.explode("user_id_freqItems").alias("user_id")).distinct()
+    counted = ids.join(F.broadcast(candidates), "user_id", "left_semi") \
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
     return counted.where(F.col("n_rows_est") >= F.lit(share) * n)
 

@@ -17,7 +17,7 @@ from onboardkit.config import DEFAULT_HABIT_RULES, HABIT_WINDOW_END, HABIT_WINDO
 from onboardkit.functions.dates import week_start
 from onboardkit.functions.labels import segment_label
 from onboardkit.functions.rates import rate_pct
-from onboardkit.operators.habit import qualifying_column
+from onboardkit.operators.habit import qualifying_column, rule_measure
 
 SEGMENT_RULE_INDEX = {rule.segment: i for i, rule in enumerate(DEFAULT_HABIT_RULES)}
 
@@ -81,14 +81,14 @@ def habit_reached_day(activity: DataFrame, metrics: DataFrame, rules=DEFAULT_HAB
         .select("user_id", "segment", "ab_group", "reached_day")
 
 
-def habit_threshold_sweep(activity: DataFrame, metrics: DataFrame, minimums=range(1, 11),
+def habit_threshold_sweep(enriched: DataFrame, minimums=range(1, 11),
                           rules=DEFAULT_HABIT_RULES, segments=(1, 2)) -> DataFrame:
-    """Habit rate per segment for each minimum in ``minimums``."""
-    users = metrics.where(F.col("segment").isin(*segments))
-    progress = user_daily_progress(window_activity(activity), users, rules)
-    measure = progress.groupBy("user_id").agg(F.sum("progress").alias("measure"))
-    per_user = users.join(measure, "user_id", "left") \
-        .select("user_id", "segment", F.coalesce("measure", F.lit(0)).alias("measure"))
+    """Habit rate per segment for each minimum in ``minimums``.
+
+    ``enriched`` holds each user's segment and habit measures.
+    """
+    per_user = enriched.where(F.col("segment").isin(*segments)) \
+        .select("segment", rule_measure(rules).alias("measure"))
     aggs = [F.count(F.lit(1)).alias("n_users")] + [
         F.count_if(F.col("measure") >= m).alias(f"m{m}") for m in minimums]
     wide = per_user.groupBy("segment").agg(*aggs)
@@ -223,21 +223,22 @@ def transaction_offset_profile(activity_all_dates: DataFrame,
     """Onboarded users' transactions before login, in the window, after it, or undatable.
 
     ``activity_all_dates`` holds the daily counts of onboarded users with
-    their ``diff_days`` (NULL when either date is NULL).  One conditional
-    aggregate, then a stack, so all four rows appear even when empty.
+    their ``diff_days`` (NULL when either date is NULL).  Rows are summed per
+    user first, so users are counted without distinct counts; the stack gives
+    all four rows even when empty.
     """
     d = F.col("diff_days")
     bucket = F.when(d.isNull(), "unknown").when(d < 0, "before_login") \
         .when(d <= end, "window").otherwise("after_window")
-    tagged = activity_all_dates.withColumn("bucket", bucket)
+    per_user = activity_all_dates.withColumn("bucket", bucket).groupBy("user_id").agg(*[
+        F.sum(F.when(F.col("bucket") == b, F.col("n_rows"))).alias(f"b{i}")
+        for i, b in enumerate(OFFSET_BUCKETS)])
     aggs = []
-    for i, b in enumerate(OFFSET_BUCKETS):
-        hit = F.col("bucket") == b
-        aggs.append(F.coalesce(F.sum(F.when(hit, F.col("n_rows"))), F.lit(0)).cast("bigint")
-                    .alias(f"r{i}"))
-        aggs.append(F.count_distinct(F.when(hit, F.col("user_id"))).alias(f"u{i}"))
+    for i in range(len(OFFSET_BUCKETS)):
+        aggs.append(F.coalesce(F.sum(f"b{i}"), F.lit(0)).cast("bigint").alias(f"r{i}"))
+        aggs.append(F.count(f"b{i}").alias(f"u{i}"))
     stack = ", ".join(f"'{b}', r{i}, u{i}" for i, b in enumerate(OFFSET_BUCKETS))
-    return tagged.agg(*aggs).selectExpr(
+    return per_user.agg(*aggs).selectExpr(
         f"stack({len(OFFSET_BUCKETS)}, {stack}) AS (bucket, n_rows, n_users)")
 
 

@@ -84,16 +84,10 @@ def write_bucketed(metrics: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
     ``metrics`` (dynamic partition overwrite); otherwise it replaces the
     whole table.
     """
-    spark = metrics.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode",
-                   "dynamic" if only_touched else "static")
-    try:
-        conform_metrics(metrics).withColumn("user_bucket", user_bucket("user_id", buckets)) \
-            .repartition("user_bucket") \
-            .write.mode("overwrite").partitionBy("user_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    conform_metrics(metrics).withColumn("user_bucket", user_bucket("user_id", buckets)) \
+        .repartition("user_bucket") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_touched else "static") \
+        .partitionBy("user_bucket").parquet(path)
 
 
 _BUCKETED = T.StructType(METRICS.fields + [T.StructField("user_bucket", T.IntegerType())])

@@ -18,18 +18,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onboardkit.config import SEGMENT_SELLERS
 from onboardkit.functions.arms import uniform_draw
 from onboardkit.operators.habit import qualifying_column
 
 EARLY_DAYS = 7
 ACTIVITY_FEATURES = ("early_rows", "early_active_days", "early_collections",
-                     "early_last_day", "rows_before_login")
+                     "early_last_day", "early_seller_rows", "rows_before_login")
 PROFILE_CATEGORIES = ("country", "acquisition_channel", "device_os")
 
 
 def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     """Per user: rows, active days, collections and last active day in days 0..days-1.
 
+    Rows labelled as a seller's are counted too; the segment voted over all
+    transactions is not used, since it isn't known yet after the first days.
+
     ``activity`` is the (user, segment, date) daily counts with ``diff_days``.
     The collection count is the sellers' rule column of the daily counts.
     """
@@ -42,6 +46,8 @@ def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS) -> Data
         .alias("early_collections"),
         F.coalesce(F.max(F.when(early, F.col("diff_days"))), F.lit(-1)).cast("double")
         .alias("early_last_day"),
+        F.coalesce(F.sum(F.when(early & (F.col("segment") == SEGMENT_SELLERS), F.col("n_rows"))), F.lit(0))
+        .cast("double").alias("early_seller_rows"),
         F.coalesce(F.sum(F.when(F.col("diff_days") < 0, F.col("n_rows"))), F.lit(0)).cast("double")
         .alias("rows_before_login"))
 
@@ -57,10 +63,10 @@ def profile_features(current_users: DataFrame, reference_year: int = 2024) -> Da
 
 
 def _training_frame(base: DataFrame, activity: DataFrame, users: DataFrame | None,
-                    label: F.Column, test_share: float, seed: int) -> DataFrame:
-    feats = base.join(early_activity_features(activity), "user_id", "left") \
-        .fillna(0.0, subset=list(ACTIVITY_FEATURES)) \
-        .withColumn("is_seller", (F.col("segment") == 2).cast("double"))
+                    label: F.Column, test_share: float, seed: int,
+                    days: int = EARLY_DAYS) -> DataFrame:
+    feats = base.join(early_activity_features(activity, days), "user_id", "left") \
+        .fillna(0.0, subset=list(ACTIVITY_FEATURES))
     if users is not None:
         feats = feats.join(profile_features(users), "user_id", "left") \
             .fillna("unknown", subset=list(PROFILE_CATEGORIES)) \
@@ -71,7 +77,7 @@ def _training_frame(base: DataFrame, activity: DataFrame, users: DataFrame | Non
 
 
 def _classifier(with_profile: bool) -> Pipeline:
-    stages, inputs = [], list(ACTIVITY_FEATURES) + ["is_seller"]
+    stages, inputs = [], list(ACTIVITY_FEATURES)
     if with_profile:
         for c in PROFILE_CATEGORIES:
             stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
@@ -87,13 +93,14 @@ def _classifier(with_profile: bool) -> Pipeline:
 
 
 def train_and_score(frame: DataFrame, with_profile: bool, score_name: str) -> tuple[DataFrame, float]:
-    """Fit on the train split, score every user; return scores and test AUC."""
-    model = _classifier(with_profile).fit(frame.where(F.col("split") == "train"))
+    """Fit on the labelled train split, score every user; return scores and test AUC."""
+    model = _classifier(with_profile).fit(
+        frame.where((F.col("split") == "train") & F.col("label").isNotNull()))
     scored = model.transform(frame).withColumn(
         score_name, vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
-    test = scored.where(F.col("split") == "test")
+    test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
     auc = evaluator.evaluate(test) if not test.isEmpty() else float("nan")
     return scored, auc
 
@@ -107,13 +114,18 @@ def habit_propensity(metrics: DataFrame, activity: DataFrame, users: DataFrame,
                          .alias("habito_calc"), "habit_score"), auc
 
 
-def drop_risk(enriched: DataFrame, activity: DataFrame, users: DataFrame,
+def drop_risk(onboarding: DataFrame, activity: DataFrame, users: DataFrame,
               test_share: float = 0.2, seed: int = 11) -> tuple[DataFrame, float]:
-    """Score each onboarded user's risk of not returning (``return`` = 0)."""
-    base = enriched.where(F.col("return").isNotNull())
-    frame = _training_frame(base, activity, users, F.col("return") == 0, test_share, seed)
+    """Score each onboarded user's risk of not returning (``return`` = 0).
+
+    Only the profile and the activity up to the day of first login are used:
+    later activity already shows that the user returned. Users whose return is
+    unknown are scored but not learned from; their ``dropped`` is NULL.
+    """
+    frame = _training_frame(onboarding.select("user_id", "return"), activity, users,
+                            F.col("return") == 0, test_share, seed, days=1)
     scored, auc = train_and_score(frame, True, "drop_risk")
-    return scored.select("user_id", "segment", "split", F.col("label").cast("int")
+    return scored.select("user_id", "split", F.col("label").cast("int")
                          .alias("dropped"), "drop_risk"), auc
 
 

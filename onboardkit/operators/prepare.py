@@ -125,8 +125,3 @@ def flags_from_dates(onboarding: DataFrame) -> DataFrame:
 def drop_flag(col: str = "return") -> F.Column:
     """1 when the user did not return (return = 0), else 0; NULL gives 0."""
     return F.when(F.col(col) == 0, F.lit(1)).otherwise(F.lit(0))
-
-
-def keep_valid_segments(metrics: DataFrame, valid=(1, 2)) -> DataFrame:
-    """Only the documented segment codes."""
-    return metrics.where(F.col("segment").isin(*valid))

@@ -409,8 +409,7 @@ def activity_percentiles(spark, base_dir):
 
 def habit_threshold_sweep(spark, base_dir):
     """Habit rate per segment for minimums 1..10."""
-    parts = _shared_parts(spark, base_dir)
-    return cohorts.habit_threshold_sweep(parts.activity, parts.metrics)
+    return cohorts.habit_threshold_sweep(_parts(spark, base_dir).enriched)
 
 
 def habit_window_sweep(spark, base_dir):
@@ -493,9 +492,9 @@ def habit_propensity_model(spark, base_dir):
 
 
 def drop_risk_model(spark, base_dir):
-    """Drop-risk scores from profile and early activity."""
+    """Every onboarded user's risk of not returning, from profile and first-day activity."""
     parts = _shared_parts(spark, base_dir)
-    scored, _ = models.drop_risk(_enriched(parts), parts.activity,
+    scored, _ = models.drop_risk(parts.onboarding, parts.activity,
                                  audit.current_users(read_users(spark, base_dir)))
     return scored
 

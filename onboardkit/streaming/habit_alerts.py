@@ -52,18 +52,16 @@ def alert_updater(rules):
     """
     by_segment = {r.segment: (r.measure, int(r.minimum)) for r in rules}
 
-    def first_reach(pdf, measure, minimum, days, rows):
-        # Position in pdf (sorted by loaded_at, default index) of the row
-        # completing the rule, or None, with the progress after the chunk.
+    def fold(pdf, measure, need, counted, first):
+        # Keeps what can still decide when the rule is met: the earliest load
+        # of each new day, or the ``need`` earliest loads. NULL loads sort last.
+        import pandas as pd
         if measure == "active_days":
-            fresh = ~pdf["diff_days"].isin(list(days)) & ~pdf["diff_days"].duplicated()
-            reached = (len(days) + fresh.cumsum()) >= minimum
-            days = days | set(int(d) for d in pdf["diff_days"].unique())
-        else:
-            reached = (rows + pdf.index.to_series() + 1) >= minimum
-            rows += len(pdf)
-        hit = reached[reached]
-        return (hit.index[0] if len(hit) else None), days, rows
+            fresh = pdf[~pdf["diff_days"].isin(list(counted))]
+            loads = fresh.groupby("diff_days")["loaded_at"].min()
+            return loads if first is None else pd.concat([first, loads]).groupby(level=0).min()
+        loads = pdf["loaded_at"] if first is None else pd.concat([first, pdf["loaded_at"]])
+        return loads.sort_values().head(need)
 
     def update(key, chunks, state):
         import pandas as pd
@@ -73,21 +71,26 @@ def alert_updater(rules):
             days = set(saved_days or [])
         else:
             done, days, rows = False, set(), 0
-        segment, reached_at = None, None
+        segment, reached, first, new_rows = None, False, None, 0
         for pdf in chunks:
             if done or pdf.empty:
                 continue
             segment = int(pdf["segment"].iloc[0])
             measure, minimum = by_segment[segment]
-            pdf = pdf.sort_values(["loaded_at", "diff_days"], kind="stable").reset_index(drop=True)
-            idx, days, rows = first_reach(pdf, measure, minimum, days, rows)
-            if idx is not None:
-                # Rows loaded at the same instant as the completing row all
-                # count at that instant, so the stamp is that loaded_at.
-                reached_at = pdf.loc[idx, "loaded_at"]
-                done = True
+            need = minimum - (len(days) if measure == "active_days" else rows)
+            first = fold(pdf, measure, need, days, first)
+            new_rows += len(pdf)
+        # Chunks come in any order, so the rule is only judged after the last one.
+        if first is not None:
+            reached = done = len(first) >= need
+            if reached:
+                reached_at = first.sort_values().iloc[need - 1]
+            if measure == "active_days":
+                days |= {int(d) for d in first.index}
+            else:
+                rows += new_rows
         state.update((bool(done), sorted(int(d) for d in days), int(rows)))
-        if reached_at is not None:
+        if reached:
             yield pd.DataFrame({"user_id": [user_id],
                                 "segment": pd.array([segment], dtype="Int32"),
                                 "reached_loaded_at": [reached_at]})
