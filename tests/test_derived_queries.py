@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onboardkit.config import DEFAULT_HABIT_RULES
-from onboardkit.operators import approx, audit, incremental, models
+from onboardkit.operators import approx, audit, cohorts, incremental, models
 from onboardkit.plans import etl
 from onboardkit.plans import queries as q
 from onboardkit.plans.metrics import MetricsParts
@@ -123,6 +123,13 @@ def test_alert_time_does_not_depend_on_row_order_or_chunks():
                 assert not list(alert_updater(DEFAULT_HABIT_RULES)(("u",), iter(chunks), state))
 
 
+def test_offset_profile_counts_users_once_per_bucket(spark):
+    rows = [("a", -1, 2), ("a", 0, 1), ("a", 30, 4), ("b", 30, 1), ("b", None, 3), ("b", None, 1)]
+    activity = spark.createDataFrame(rows, "user_id string, diff_days int, n_rows long")
+    got = {r.bucket: (r.n_rows, r.n_users) for r in cohorts.transaction_offset_profile(activity).collect()}
+    assert got == {"before_login": (2, 1), "window": (6, 2), "after_window": (0, 0), "unknown": (4, 1)}
+
+
 def test_sketch_counts_are_close_to_exact(spark, small_dir):
     tables = read_raw_tables(spark, small_dir)
     exact = {r[0]: r[1] for r in audit.distinct_user_counts(tables).collect()}
