@@ -75,8 +75,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Passages that occur in more than one document, one row per place.
 
     Returns ``doc_id, start, end`` (code points, end exclusive), ``n_words`` (about),
-    ``first_doc_id`` (smallest id of a document with text of the passage) and
-    ``removed``: false in that document, true where the passage can be cut out.
+    ``first_doc_id`` (smallest id up to which all of its text has occurred) and
+    ``removed``: whether the passage can be cut out. Text is never removed from the
+    first document that has it, so cutting out all removed passages loses none.
 
     Null and blank texts have no passages, nor have rows without an id. Rows with
     equal ids are one document. Other columns are ignored.
@@ -86,11 +87,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     held = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     shared = chunks.join(held.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest").distinct()
     by_place = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce((F.lag("end").over(by_place) != F.col("start")).cast("int"), F.lit(1))
-    runs = shared.withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_place))
-    return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-                 F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= MIN_PASSAGE_WORDS)
-            .select("doc_id", "start", "end", "n_words", "first_doc_id",
-                    (F.col("first_doc_id") < F.col("doc_id")).alias("removed")))
+    apart = F.coalesce(F.lag("end").over(by_place) != F.col("start"), F.lit(True))
+    own = F.col("first_doc_id") == F.col("doc_id")
+    turns = apart | (F.lag("own").over(by_place) != F.col("own"))
+    stretches = (shared.withColumn("own", own)
+                 .withColumn("apart", apart.cast("int")).withColumn("turns", turns.cast("int"))
+                 .withColumn("run", F.sum("apart").over(by_place)).withColumn("stretch", F.sum("turns").over(by_place))
+                 .groupBy("doc_id", "run", "stretch")
+                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+                      F.max("first_doc_id").alias("first_doc_id"), F.first("own").alias("own")))
+    # A few words that an earlier document has too are no passage: they stay with the text around them.
+    in_run = Window.partitionBy("doc_id", "run")
+    removed = ~F.col("own") & (F.col("n_words") >= MIN_PASSAGE_WORDS)
+    judged = (stretches.withColumn("run_words", F.sum("n_words").over(in_run))
+              .withColumn("removed", removed | ~F.max("own").over(in_run)).where(F.col("run_words") >= MIN_PASSAGE_WORDS))
+    flips = F.coalesce((F.lag("removed").over(in_run.orderBy("start")) != F.col("removed")).cast("int"), F.lit(0))
+    return (judged.withColumn("flips", flips).withColumn("part", F.sum("flips").over(in_run.orderBy("start")))
+            .groupBy("doc_id", "run", "part")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
+                 F.max("first_doc_id").alias("first_doc_id"), F.first("removed").alias("removed"))
+            .select("doc_id", "start", "end", "n_words", "first_doc_id", "removed"))
