@@ -1,8 +1,9 @@
 """Passages that documents share, found by content-defined chunking.
 
-A rolling gear hash over the last bytes of the text decides where a chunk ends,
-so the same passage is cut at the same places wherever it stands; text inserted
-before it only moves the chunks. Chunks are compared by digest. Neighbouring
+A rolling gear hash over the last bytes of the text decides where a chunk ends: at
+each word whose hash is the least of some window of words. So the same passage is
+cut at the same places wherever it stands, text inserted before it only moves the
+chunks, and no stretch of text goes without a cut. Chunks are compared by digest. Neighbouring
 chunks that other documents have too are joined into passages, and passages
 shorter than a few lines, such as licence lines, are left alone.
 """
@@ -18,17 +19,25 @@ from onboardkit.llm.textscan import NOT_SPACE, hash_spans, mix, text_slices
 
 #: Bytes that the rolling hash looks back on.
 GEAR_BYTES = 16
-#: Bits of the hash that must be zero at a cut: a chunk has 2 to this power bytes on average.
-CUT_BITS = 5
-#: A cut this close after another one is ignored, as in runs of one character.
-MIN_CHUNK_BYTES = 8
-#: Shared chunks in a row that make a passage, in words. Chunking can lose some
-#: words at both ends of a passage, so passages of 50 words are found.
+#: Words in a window, and so the most words of a chunk.
+WINDOW_WORDS = 12
+#: Shared chunks in a row that make a passage, in words. The hash looks back on at
+#: most 8 words and a window is lost at both ends, so of any 51 shared words at least
+#: 51 - 8 - 2 * 12 = 19 lie between cuts that depend on them alone.
 MIN_PASSAGE_WORDS = 15
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest value of every window of words."""
+    size = len(values) - WINDOW_WORDS + 1
+    out = values[:size].copy()
+    for k in range(1, WINDOW_WORDS):
+        pick(out, values[k:k + size], out=out)
+    return out
+
+
 def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Ends of the chunks of some texts that lie one after the other; each text ends a chunk."""
     gear = _GEAR[data]
@@ -36,13 +45,20 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     while step < GEAR_BYTES:
         gear[step:] += gear[:-step] << np.uint32(step)
         step *= 2
-    top = np.uint32(((1 << CUT_BITS) - 1) << (GEAR_BYTES - CUT_BITS))
-    cut = (gear & top) == 0
-    cut[:-1] &= (data[1:] & 0xC0) != 0x80
-    ends = np.flatnonzero(cut) + 1
-    inside = ends - bounds[np.searchsorted(bounds, ends, side="left") - 1]
-    ends = ends[(np.diff(ends, prepend=-MIN_CHUNK_BYTES) >= MIN_CHUNK_BYTES) & (inside >= GEAR_BYTES)]
-    return np.union1d(ends, bounds[1:][np.diff(bounds) > 0])
+    word = NOT_SPACE[data]
+    ends = np.flatnonzero(word[:-1] & ~word[1:]) + 1
+    text = np.searchsorted(bounds, ends, side="left") - 1
+    keep = ends - bounds[text] >= GEAR_BYTES
+    ends, text = ends[keep], text[keep]
+    value = gear[ends - 1] >> np.uint32(1)
+    # Gaps between the texts, so that no window has words of two.
+    at = np.arange(len(ends)) + (text + 1) * (WINDOW_WORDS - 1)
+    spaced = np.full(len(ends) + len(bounds) * (WINDOW_WORDS - 1), np.iinfo(np.uint32).max, np.uint32)
+    spaced[at] = value
+    least = _slide(spaced, np.minimum)
+    # A word's hash is the least of a window if it is the greatest of the least ones around it.
+    least = np.pad(least, WINDOW_WORDS - 1)
+    return np.union1d(ends[_slide(least, np.maximum)[at] == value], bounds[1:][np.diff(bounds) > 0])
 
 
 def cut_chunks(docs: DataFrame) -> DataFrame:
