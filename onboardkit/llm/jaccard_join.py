@@ -380,11 +380,15 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies, the one with the smallest id.
 
-    Returns the kept rows with all their columns. Rows repeated with the same id
-    stay as often as they occur; documents without words all stay.
+    Returns the kept rows with all their columns. Rows without an id are kept only
+    where no near copy has one; of rows repeated with the same id one stays.
+    Documents without words all stay.
     """
-    groups = link_components(docs, id_col, text_col)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    numbered = Scratch(docs.sparkSession, "near-copies").save(docs.withColumn("_number", F.monotonically_increasing_id()))
+    groups = link_components(numbered, "_number", text_col).select(F.col("doc_id").alias("_number"), "component_id")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_number")
+    kept = (numbered.select("_number", order.alias("order")).join(groups, "_number")
+            .groupBy("component_id").agg(F.min("order").alias("order")).select("order._number"))
+    return numbered.join(kept, "_number", "left_semi").drop("_number")
