@@ -85,15 +85,17 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._words, self._parts = TokenTable(), TokenTable()
 
     def _split(self, word: str) -> list[str]:
-        """The word's letters and the marks after them, if it is made of these alone."""
+        """The word's letters and the marks after them, if it is made of these alone.
+
+        Only ASCII is put in lower case here; the tokenizer has its own way with other letters.
+        """
         letters = word.rstrip(_MARKS)
         if letters.isalpha() and len(letters) < len(word):
-            return [letters.lower(), word[len(letters):]]
-        return [word.lower() if word.isalpha() else word]
+            return [letters.lower() if letters.isascii() else letters, word[len(letters):]]
+        return [word.lower() if word.isascii() and word.isalpha() else word]
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         split = [self._split(word) for word in words]
