@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onboardkit.llm import (
-    disclosure, jaccard_join, language_id, mixing, packing, passage_dedup, quality_rules, secret_scan,
-    toxicity, vector_join)
+    byte_pairs, disclosure, jaccard_join, language_id, mixing, packing, passage_dedup, quality_rules, secret_scan,
+    token_alignment, toxicity, vector_join)
+from onboardkit.llm.scratch import Scratch
 
 #: Token shares of languages in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -19,9 +20,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The tokenizer for packing, in ``folder`` or in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file, by default the one for packing, in ``folder`` or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +75,23 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's predicted language."""
     return language_id.identify_language(read_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual its matches are."""
+    scratch = Scratch(spark, "aligned-tokens")
+    aligned = token_alignment.align(read_table(spark, sf_dir, "documents"), tokenizer_file(name="byte_bpe_50k.json"),
+                                    tokenizer_file(name="piece_bpe_32k.model"))
+    aligned = scratch.save(token_alignment.with_group_digest(aligned))
+    counts = scratch.save(token_alignment.link_counts(aligned))
+    return token_alignment.score_links(aligned, counts, scratch).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = tokenizer_file(name="byte_bpe_50k.tiktoken")
+    tokens = byte_pairs.decode(byte_pairs.encode(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    listing = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listing, 256).alias("ids_sha256"),
+                         F.sha2("data", 256).alias("decoded_sha256"))
