@@ -80,10 +80,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two vocabularies match in every document, and how usual its matches are."""
     scratch = Scratch(spark, "aligned-tokens")
-    aligned = token_alignment.align(read_table(spark, sf_dir, "documents"), tokenizer_file(name="byte_bpe_50k.json"),
-                                    tokenizer_file(name="piece_bpe_32k.model"))
-    aligned = scratch.save(token_alignment.with_group_digest(aligned))
-    counts = scratch.save(token_alignment.link_counts(aligned))
+    aligned, counts = token_alignment.summarise(
+        read_table(spark, sf_dir, "documents"), tokenizer_file(name="byte_bpe_50k.json"),
+        tokenizer_file(name="piece_bpe_32k.model"), scratch)
     return token_alignment.score_links(aligned, counts, scratch).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

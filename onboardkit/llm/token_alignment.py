@@ -32,7 +32,7 @@ ALIGN_BYTES = 1 << 19
 #: Most frequent pairs whose counts are sent to every task (5 MB); the others are joined.
 FREQUENT_PAIRS = 1 << 18
 #: Pairs that a task counts before it passes them on.
-HELD_PAIRS = 1_000_000
+HELD_PAIRS = 300_000
 
 #: Distinct stretches of text, and tokens, that a task remembers before it starts anew (about 30 MB).
 REMEMBERED_STRETCHES = 300_000
@@ -209,6 +209,20 @@ def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, values.astype(np.int32))
 
 
+_NAMES = ["doc_id", "a_ids", "b_ids", "a_groups", "b_groups", "a_links", "b_links"]
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], byte_level_path: str, pieces_path: str) -> Iterator[pa.RecordBatch]:
+    # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokens = StretchTokens(ByteLevelTokens(byte_level_path), PieceTokens(pieces_path))
+    for batch in batches:
+        texts = batch["text"].fill_null("")
+        for low, high in batch_slices(pa.compute.binary_length(texts).to_numpy(), ALIGN_BYTES):
+            found = align_texts(tokens, texts[low:high].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], *found], _NAMES)
+
+
 def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Align a byte-level vocabulary (A) with a sentencepiece one (B) on every text.
@@ -223,19 +237,10 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
     empty one. Repeated rows and null ids are aligned like any other. Other columns are
     ignored.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokens = StretchTokens(ByteLevelTokens(byte_level_path), PieceTokens(pieces_path))
-        for batch in batches:
-            texts = batch["text"].fill_null("")
-            for low, high in batch_slices(pa.compute.binary_length(texts).to_numpy(), ALIGN_BYTES):
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], *align_texts(tokens, texts[low:high].to_pylist())], names)
-
-    names = ["doc_id", "a_ids", "b_ids", "a_groups", "b_groups", "a_links", "b_links"]
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                           + ", ".join(f"{name} array<int>" for name in names[1:]))
+    return docs.mapInArrow(lambda batches: _aligned(batches, byte_level_path, pieces_path),
+                           f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                           + ", ".join(f"{name} array<int>" for name in _NAMES[1:]))
 
 
 def align_texts(tokens: StretchTokens, texts: list[str]) -> list[pa.Array]:
@@ -272,45 +277,35 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), counts)
 
 
-def with_group_digest(aligned: DataFrame) -> DataFrame:
-    """Add ``groups_sha256``, a digest of the ids of all groups, and leave out the tokens.
+class GroupDigests:
+    """Digests of the ids of all groups of a text.
 
-    The listing that is hashed is ``a1,a2|b1;a3|b2,b3``: ids of A, ids of B, the next
-    group. The digest is empty for a text without tokens.
+    What is hashed is ``a1,a2|b1;a3|b2,b3``: ids of A, ids of B, the next group. The
+    digest is empty for a text without tokens.
     """
-    kept = [c for c in aligned.columns if c not in ("a_ids", "b_ids", "a_groups", "b_groups")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = None
-        for batch in batches:
-            sizes = pa.compute.list_value_length(batch["a_ids"]).to_numpy()
-            for low, high in batch_slices(sizes, ALIGN_BYTES // 4):
-                part = batch.slice(low, high - low)
-                (a, row_a), (b, row_b) = _flat(part["a_ids"]), _flat(part["b_ids"])
-                ids = np.concatenate([a, b]).astype(np.int64)
-                if numbers is None or (len(ids) and ids.max() * 3 + 2 >= len(numbers.size)):
-                    numbers = Spans([f"{k}{mark}".encode() for k in range(max(1 << 16, int(ids.max(initial=0)) + 1))
-                                     for mark in ",|;"])
-                row, group = np.concatenate([row_a, row_b]), np.concatenate(
-                    [part["a_groups"].flatten().to_numpy(), part["b_groups"].flatten().to_numpy()])
-                side = np.repeat([0, 1], [len(a), len(b)])
-                order = np.lexsort((side, group, row))
-                row, group, side = row[order], group[order], side[order]
-                last = np.ones(len(order), bool)
-                last[:-1] = (row[1:] != row[:-1]) | (group[1:] != group[:-1]) | (side[1:] != side[:-1])
-                marked = ids[order] * 3 + np.where(last, side + 1, 0)
-                listing = numbers.join(marked).tobytes()
-                ends = np.cumsum(np.bincount(row, numbers.size[marked], len(part)).astype(np.int64)).tolist()
-                digests = [hashlib.sha256(listing[i:j - 1]).hexdigest() if j > i else ""
-                           for i, j in zip([0, *ends[:-1]], ends, strict=True)]
-                groups = np.bincount(row[last & (side == 0)], minlength=len(part))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in kept), pa.array(sizes[low:high].astype(np.int64)),
-                     pa.array(np.bincount(row_b, minlength=len(part))), pa.array(groups), pa.array(digests)],
-                    [*kept, "n_a", "n_b", "n_groups", "groups_sha256"])
-
-    fields = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in kept)
-    return aligned.mapInArrow(run, f"{fields}, n_a long, n_b long, n_groups long, groups_sha256 string")
+    def __init__(self):
+        self._numbers = Spans([])
+
+    def of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list[str]]:
+        """The number of groups and the digest for each row of aligned texts."""
+        (a, row_a), (b, row_b) = _flat(batch["a_ids"]), _flat(batch["b_ids"])
+        ids = np.concatenate([a, b]).astype(np.int64)
+        most = int(ids.max(initial=0))
+        if most * 3 + 3 > len(self._numbers.size):
+            self._numbers = Spans([f"{k}{mark}".encode() for k in range(max(1 << 16, most + 1)) for mark in ",|;"])
+        row = np.concatenate([row_a, row_b])
+        group = np.concatenate([batch["a_groups"].flatten().to_numpy(), batch["b_groups"].flatten().to_numpy()])
+        side = np.repeat([0, 1], [len(a), len(b)])
+        order = np.lexsort((side, group, row))
+        row, group, side = row[order], group[order], side[order]
+        last = np.ones(len(order), bool)
+        last[:-1] = (row[1:] != row[:-1]) | (group[1:] != group[:-1]) | (side[1:] != side[:-1])
+        marked = ids[order] * 3 + np.where(last, side + 1, 0)
+        listing = self._numbers.join(marked).tobytes()
+        ends = np.cumsum(np.bincount(row, self._numbers.size[marked], len(batch)).astype(np.int64)).tolist()
+        return np.bincount(row[last & (side == 0)], minlength=len(batch)), [
+            hashlib.sha256(listing[i:j - 1]).hexdigest() if j > i else "" for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -319,34 +314,66 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return a.astype(np.int64) << 32 | batch["b_links"].flatten().to_numpy(), row
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How many documents hold each pair of ids linked.
+class PairCounts:
+    """How many of the texts seen so far hold each pair of ids linked."""
+
+    def __init__(self):
+        self.pairs, self.docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        pair, row = _pairs(batch)
+        order = np.lexsort((row, pair))
+        pair, row = pair[order], row[order]
+        new = np.ones(len(pair), bool)
+        new[1:] = (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])
+        found, once = np.unique(pair[new], return_counts=True)
+        self.pairs, at = np.unique(np.concatenate([self.pairs, found]), return_inverse=True)
+        self.docs = np.bincount(at, np.concatenate([self.docs, once]), len(self.pairs)).astype(np.int64)
+
+
+def summarise(docs: DataFrame, byte_level_path: str, pieces_path: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Align ``doc_id, text`` rows as ``align`` does, but keep only what judging links takes.
 
-    Returns ``a, b, n_docs`` and ``best``: whether no other id of B is linked with this
-    id of A in more documents. Tasks add up their own documents before the shuffle.
+    Returns two tables. The first has, per row, ``doc_id, n_a, n_b, n_groups,
+    groups_sha256`` (see ``GroupDigests``) and ``a_links, b_links``. The second has
+    ``a, b``, a pair of ids; ``n_docs``, the rows that hold it linked; and ``best``,
+    whether no other id of B is linked with this id of A in more rows. Tasks add up
+    their own rows before the shuffle.
     """
+    docs = docs.select("doc_id", "text")
+    fields = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a_links", "b_links", "pair", "n_docs"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def counted(counts: PairCounts, doc_type: pa.DataType) -> pa.RecordBatch:
+        none = [pa.nulls(len(counts.pairs), t) for t in (
+            doc_type, pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()))]
+        return pa.RecordBatch.from_arrays([*none, pa.array(counts.pairs), pa.array(counts.docs)], fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for low in range(0, len(batch), 256):
-                pair, row = _pairs(batch.slice(low, 256))
-                order = np.lexsort((row, pair))
-                pair, row = pair[order], row[order]
-                new = np.ones(len(pair), bool)
-                new[1:] = (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])
-                found, once = np.unique(pair[new], return_counts=True)
-                every, at = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-                pairs, docs = every, np.bincount(at, np.concatenate([docs, once]), len(every)).astype(np.int64)
-                if len(pairs) > HELD_PAIRS:
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], ["pair", "n_docs"])
-                    pairs, docs = pairs[:0], docs[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], ["pair", "n_docs"])
-
-    counts = (aligned.select("a_links", "b_links").mapInArrow(run, "pair long, n_docs long")
-              .groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
-              .select(F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n_docs"))
+        digests, counts, doc_type = GroupDigests(), PairCounts(), None
+        for batch in _aligned(batches, byte_level_path, pieces_path):
+            doc_type = batch["doc_id"].type
+            groups, listed = digests.of(batch)
+            sizes = [pa.compute.list_value_length(batch[name]).cast(pa.int64()) for name in ("a_ids", "b_ids")]
+            none = pa.nulls(len(batch), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *sizes, pa.array(groups), pa.array(listed), batch["a_links"], batch["b_links"], none, none], fields)
+            counts.add(batch)
+            if len(counts.pairs) > HELD_PAIRS:
+                yield counted(counts, doc_type)
+                counts = PairCounts()
+        if len(counts.pairs):
+            yield counted(counts, doc_type)
+
+    stored = scratch.save(docs.mapInArrow(
+        run, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, "
+             "a_links array<int>, b_links array<int>, pair long, n_docs long"))
+    counts = (stored.where("pair is not null").groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
+              .select(F.shiftright("pair", 32).cast("int").alias("a"),
+                      F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n_docs"))
     most = counts.groupBy("a").agg(F.max("n_docs").alias("most"))
-    return counts.join(most, "a").select("a", "b", "n_docs", (F.col("n_docs") == F.col("most")).alias("best"))
+    counts = counts.join(most, "a").select("a", "b", "n_docs", (F.col("n_docs") == F.col("most")).alias("best"))
+    return stored.where("pair is null").drop("pair", "n_docs"), scratch.save(counts)
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -93,7 +93,7 @@ def test_alignment_equals_a_walk_along_both_token_lists(spark, docs, monkeypatch
     texts = {k: text for k, text in enumerate(TEXTS) if k not in (11, 12, 13)}
     some = docs.where(docs.doc_id.isin(list(texts))).dropDuplicates(["doc_id"])
     scratch = Scratch(spark, "alignment-test")
-    aligned = scratch.save(token_alignment.align(some, *files))
+    aligned = token_alignment.align(some, *files)
     plain = {k: _plain_alignment(a, b, text) for k, text in texts.items()}
     for row in aligned.collect():
         ids_a, ids_b, groups, links = plain[row["doc_id"]]
@@ -104,7 +104,7 @@ def test_alignment_equals_a_walk_along_both_token_lists(spark, docs, monkeypatch
     assert sum(bool(p[0]) for p in plain.values()) > 6 and not plain[9][0]
     counts = Counter(link for p in plain.values() for link in set(p[3]))
     most = {i: max(n for (j, _), n in counts.items() if j == i) for i, _ in counts}
-    found = token_alignment.score_links(token_alignment.with_group_digest(aligned), token_alignment.link_counts(aligned), scratch)
+    found = token_alignment.score_links(*token_alignment.summarise(some, *files, scratch), scratch)
     for row in found.collect():
         links = plain[row["doc_id"]][3]
         assert (row["n_links"], row["n_groups"]) == (len(links), len(plain[row["doc_id"]][2]))
@@ -113,10 +113,12 @@ def test_alignment_equals_a_walk_along_both_token_lists(spark, docs, monkeypatch
         assert (row["groups_sha256"] == "") == (not links)
 
 
-def test_alignment_of_odd_tables(docs):
+def test_alignment_of_odd_tables(spark, docs):
     files = _file("byte_bpe_50k.json"), _file("piece_bpe_32k.model")
     assert token_alignment.align(docs, *files).count() == docs.count()
-    assert token_alignment.with_group_digest(token_alignment.align(docs.limit(0), *files)).count() == 0
+    for part, pairs in ((docs.limit(0), 0), (docs.where("doc_id < 2"), 0), (docs.where("text = 'no id'"), 2)):
+        summary, counts = token_alignment.summarise(part, *files, Scratch(spark, "alignment-test"))
+        assert (summary.count(), counts.count()) == (part.count(), pairs)
 
 
 def _one_edit(a: str, b: str) -> bool:
