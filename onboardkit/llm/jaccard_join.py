@@ -386,9 +386,12 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     where no near copy has one; of rows repeated with the same id one stays.
     Documents without words all stay.
     """
-    numbered = Scratch(docs.sparkSession, "near-copies").save(docs.withColumn("_number", F.monotonically_increasing_id()))
-    groups = link_components(numbered, "_number", text_col).select(F.col("doc_id").alias("_number"), "component_id")
-    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_number")
-    kept = (numbered.select("_number", order.alias("order")).join(groups, "_number")
-            .groupBy("component_id").agg(F.min("order").alias("order")).select("order._number"))
-    return numbered.join(kept, "_number", "left_semi").drop("_number")
+    numbered = Scratch(docs.sparkSession, "near-copies").save(
+        docs.select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("number")))
+    name = F.col("whole")[id_col]
+    groups = link_components(numbered.select("number", F.col("whole")[text_col].alias("text")), "number").select(
+        F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(name.isNull().alias("unnamed"), name.alias("id"), "number")
+    kept = (numbered.select("number", order.alias("order")).join(groups, "number")
+            .groupBy("component_id").agg(F.min("order").alias("order")).select("order.number"))
+    return numbered.join(kept, "number", "left_semi").select("whole.*")

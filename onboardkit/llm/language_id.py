@@ -26,6 +26,8 @@ PASSES = 12
 #: Probability by which the best language must lead for a clear answer.
 CLEAR_LEAD = 0.2
 UNKNOWN = "und"
+#: Texts whose shares are held at once, at up to 48 KB each.
+TEXTS_AT_ONCE = 512
 
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[0x61:0x7B] = np.arange(0x61, 0x7B)
@@ -91,17 +93,18 @@ def fit_bits(shares: np.ndarray, language: np.ndarray, languages: int) -> tuple[
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from documents with ``text, lang``; the sample is bounded, so one task sees all of it."""
-    labelled = labelled.where("lang is not null").select("text", "lang")
+    """Learn from documents with ``doc_id, text, lang``; the sample is bounded, so one task sees all of it."""
+    labelled = labelled.where("lang is not null").select("doc_id", "text", "lang")
     share = min(1.0, LEARN_FROM / max(labelled.count(), 1))
-    order = F.xxhash64("text", "lang")
+    # Copies of a text are thinned out like any other documents, so no text fills the sample.
+    order = F.xxhash64("doc_id", "text", "lang")
     sample = labelled.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20))
 
     def run(batches):
         shares, names = [np.zeros((0, 1 << SLOT_BITS), np.float32)], []
         for batch in batches:
             names += batch["lang"].to_pylist()
-            shares += [sequence_shares(data, bounds) for _, data, bounds in text_slices(batch["text"])]
+            shares += [sequence_shares(data, bounds) for _, data, bounds in text_slices(batch["text"], TEXTS_AT_ONCE)]
         languages, index = np.unique(np.array(names, object).astype(str), return_inverse=True)
         weights, trust = fit_bits(np.concatenate(shares), index, len(languages))
         yield pa.RecordBatch.from_pylist([{
@@ -134,7 +137,7 @@ def identify_language(docs: DataFrame) -> DataFrame:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for row, data, bounds in text_slices(batch["text"]):
+            for row, data, bounds in text_slices(batch["text"], TEXTS_AT_ONCE):
                 rows = slice(row, row + len(bounds) - 1)
                 ascii_letters = np.concatenate([[0], np.cumsum((_LETTERS[data] != 0x20) & (data < 0x80))])
                 spelled = np.diff(ascii_letters[bounds]) > 0

@@ -13,6 +13,7 @@ Everything runs as built-in expressions and aggregates.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from onboardkit.llm.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents to learn from: more are thinned out by hash to about this number.
 LEARN_FROM = 10_000
 #: Words that stand for each domain.
@@ -129,7 +132,9 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
 
     ``members`` has ``_tokens`` and the probabilities. ``targets`` are weights of
     domains, of which only the proportions count; the total number of tokens stays
-    as it is. A domain without a weight gets none; one without documents is left out.
+    as it is. A domain without a weight keeps its share, and those with one divide the
+    rest; a weight of 0 takes a domain out. One without documents is left out. If the
+    steps end before the targets are reached, what remains is logged.
     """
     n = range(len(domains))
 
@@ -144,13 +149,17 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
     weight = [max(0.0, targets.get(d, 0.0)) * (h > 0) for d, h in zip(domains, held, strict=True)]
     if not sum(weight):
         return []
-    goal = [w / sum(weight) * sum(held) for w in weight]
+    shared = sum(h for d, h in zip(domains, held, strict=True) if d in targets)
+    goal = [w / sum(weight) * shared if d in targets else h for d, w, h in zip(domains, weight, held, strict=True)]
     steps: list[list[float]] = []
     now = held
     while len(steps) < MAX_STEPS and max(abs(a - b) for a, b in zip(now, goal, strict=True)) > TOLERANCE * sum(held):
         # A domain's own tokens bound the curvature along it, so a full step never overshoots.
         steps.append([(a - b) / h if h else 0.0 for a, b, h in zip(now, goal, held, strict=True)])
         now = totals(steps)
+    left = max(abs(a - b) for a, b in zip(now, goal, strict=True)) / max(sum(held), 1)
+    if left > TOLERANCE:
+        log.warning("after %d steps a domain is still %.2f%% of all tokens away from its target", len(steps), 100 * left)
     return steps
 
 

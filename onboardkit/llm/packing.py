@@ -27,10 +27,10 @@ from onboardkit.llm.textscan import Words, scan_words
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
-#: Tokens after which a pool is packed and written out (8 MB).
-POOL_TOKENS = 2_000_000
-#: Distinct words whose ids a worker remembers; about 50 MB; beyond that it starts anew.
-REMEMBERED_WORDS = 800_000
+#: Tokens after which a pool is packed and written out (4 MB).
+POOL_TOKENS = 1_000_000
+#: Distinct words whose ids a task remembers; about 25 MB; beyond that it starts anew.
+REMEMBERED_WORDS = 400_000
 #: Words that are given to the tokenizer together; its answers take far more room than the ids.
 ENCODE_AT_ONCE = 2_000
 
@@ -86,6 +86,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._words, self._parts = TokenTable(), TokenTable()
+        ending = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._word_ends = np.array([bool(ending) and (token or "").endswith(ending) for token in tokens])
 
     def _split(self, word: str) -> list[str]:
         """The word's letters and the marks after them, if it is made of these alone.
@@ -97,6 +100,17 @@ class WordTokenizer:
             return [letters.lower() if letters.isascii() else letters, word[len(letters):]]
         return [word.lower() if word.isascii() and word.isalpha() else word]
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of plain letters, as one text; each has one token that ends a word, its last."""
+        if not self._word_ends.any():
+            return self._encode_each(texts)
+        ids = np.array(self._tokenizer.encode(" ".join(texts), add_special_tokens=False).ids, np.int64)
+        return ids.astype(np.uint32), np.diff(np.flatnonzero(self._word_ends[ids]), prepend=-1)
+
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         split = [self._split(word) for word in words]
         parts = [part for found in split for part in found]
@@ -105,10 +119,10 @@ class WordTokenizer:
         new = np.flatnonzero(self._parts.lacks(distinct))
         for k in range(0, len(new), ENCODE_AT_ONCE):
             some = new[k:k + ENCODE_AT_ONCE]
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(
-                [parts[i] for i in first[some].tolist()], add_special_tokens=False)]
-            self._parts.add(distinct[some], np.fromiter(chain.from_iterable(found), np.uint32),
-                            np.fromiter(map(len, found), np.int64, len(found)))
+            texts = [parts[i] for i in first[some].tolist()]
+            plain = np.fromiter((text.isascii() and text.isalpha() for text in texts), bool, len(texts))
+            for kind, encode in ((plain, self._encode_letters), (~plain, self._encode_each)):
+                self._parts.add(distinct[some[kind]], *encode([texts[i] for i in np.flatnonzero(kind).tolist()]))
         ids, bounds = self._parts.ids_of(distinct, inverse)
         ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
         self._words.add(keys, ids, np.diff(bounds[ends], prepend=0))
@@ -184,18 +198,6 @@ def _pieces(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return doc, start, np.minimum(counts[doc] - start, capacity)
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, which keeps what it remembers from task to task."""
-    if path not in _tokenizers:
-        # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
          sequence_tokens: int = SEQUENCE_TOKENS, separator_id: int = SEPARATOR_ID) -> DataFrame:
     """Tokenise documents and pack them into sequences.
@@ -211,7 +213,9 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     other. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = WordTokenizer(tokenizer_path)
         next_id = TaskContext.get().partitionId() << 33
         pool, held = [], 0
 

@@ -45,16 +45,21 @@ def find_secrets(text: str) -> list[Found]:
             matches(_ACCESS, text, lambda m: m[0]),
             matches(_HEX, text, lambda m: m[0]))):
         found += [(start, end, kind, key_of(value)) for start, end, value in spans]
-    covered = list(found)
+    covered, at, reach = sorted(found), 0, 0
     for start, end, value in matches(_TOKEN, text, lambda m: m[0] if _looks_random(m[0]) else None):
-        if all(end <= f[0] or start >= f[1] for f in covered):
+        # Both lists are in order; reach is the largest end of what starts before the token's end.
+        while at < len(covered) and covered[at][0] < end:
+            reach, at = max(reach, covered[at][1]), at + 1
+        if reach <= start:
             found.append((start, end, BASE_KINDS, key_of(value)))
     return found
 
 
 def _judged(found: DataFrame) -> DataFrame:
     """Per row with candidates: ``spans`` in order, each with whether it looks live."""
-    each = found.select("row", "owner", "repository", F.inline("found"))
+    alone = F.concat(F.lit("?"), F.col("row").cast("string"))
+    each = found.select("row", F.coalesce("owner", alone).alias("owner"),
+                        F.coalesce("repository", alone).alias("repository"), F.inline("found"))
     spread = each.groupBy("key").agg(F.count_distinct("owner").alias("owners"),
                                      F.count_distinct("repository").alias("repositories"))
     live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
@@ -64,9 +69,8 @@ def _judged(found: DataFrame) -> DataFrame:
 
 
 def _with_source(docs: DataFrame, owner_col: str, repository_col: str, *more: str) -> DataFrame:
-    """An unknown owner or repository counts as one of its own."""
-    return docs.select("doc_id", "text", F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                       F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"), *more)
+    return docs.select("doc_id", "text", F.col(owner_col).cast("string").alias("owner"),
+                       F.col(repository_col).cast("string").alias("repository"), *more)
 
 
 def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str = "source") -> DataFrame:
@@ -76,7 +80,8 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str
     counts of the pattern kinds; ``base_sha256``, the digest of their listing;
     ``spans``, the listing ``kind:start:end`` of these and of the random-looking
     tokens that belong to few owners; ``n_live``, spans that look like live
-    credentials. A null or blank text has none. Repeated rows count as one owner.
+    credentials. A null or blank text has none. Repeated rows count as one owner;
+    each row without an owner or repository counts as one of its own.
     Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "secret-scan")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: start and end in code points (end exclusive), place of the kind in its list, and a
 #: hash of what was found, equal wherever the same thing occurs. A span that only
@@ -66,9 +67,9 @@ def find_spans(docs: DataFrame, find: Callable[[str], list[Found]], kinds: list[
                 [*kept, "row", "found", "base_sha256"])
             row += len(found)
 
-    fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in kept)
-    return docs.mapInArrow(run, f"{fields}, row long, found array<struct<start: int, end: int, kind: int, "
-                                "key: long, near: long, context: long>>, base_sha256 string")
+    added = T.StructType.fromDDL("row long, found array<struct<start: int, end: int, kind: int, "
+                                 "key: long, near: long, context: long>>, base_sha256 string")
+    return docs.mapInArrow(run, T.StructType([*(docs.schema[name] for name in kept), *added]))
 
 
 def count_kind(found: str, kind: int) -> Column:

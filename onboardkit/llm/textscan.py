@@ -85,10 +85,11 @@ class Words:
         return np.repeat(np.arange(len(self)), np.diff(self.first))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, bytes, text bounds) slices of a string array.
 
-    A null text counts as an empty one. Bounds are relative to the bytes.
+    A null text counts as an empty one. Bounds are relative to the bytes. A slice has
+    ``most`` texts at most.
     """
     if len(texts) == 0:
         return
@@ -101,7 +102,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     row = 0
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
-        stop = min(max(stop, row + 1), len(texts))
+        stop = min(max(stop, row + 1), len(texts), row + (most or len(texts)))
         bounds = offsets[row:stop + 1]
         yield row, data[bounds[0]:bounds[-1]], bounds - bounds[0]
         row = stop
