@@ -31,6 +31,8 @@ from onboardkit.llm.textscan import hash_spans
 ALIGN_BYTES = 1 << 19
 #: Most frequent pairs whose counts are sent to every task (5 MB); the others are joined.
 FREQUENT_PAIRS = 1 << 18
+#: Texts whose links are judged at once.
+ROWS_AT_ONCE = 256
 #: Pairs that a task counts before it passes them on.
 HELD_PAIRS = 300_000
 
@@ -394,7 +396,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, scratch: Scratch) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n_docs, best = shared.value
-        for batch in batches:
+        for batch in (whole.slice(low, ROWS_AT_ONCE) for whole in batches for low in range(0, len(whole), ROWS_AT_ONCE)):
             pair, row = _pairs(batch)
             at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
             hit = known[at] == pair if len(known) else np.zeros(len(pair), bool)
