@@ -32,6 +32,11 @@ def parse_dates(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: parse_date_text(c) for c in columns})
 
 
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed whole days from ``earlier`` to ``later``; NULL if either is NULL."""
     return F.datediff(F.col(later) if isinstance(later, str) else later,

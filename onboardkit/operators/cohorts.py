@@ -271,3 +271,30 @@ def habit_source_agreement(enriched: DataFrame, start: int = HABIT_WINDOW_START,
     source = F.coalesce(F.datediff("habito_dt", "first_login_dt").between(start, end), F.lit(False))
     return enriched.groupBy(source.alias("source_habit"), "habito_calc") \
         .agg(F.count(F.lit(1)).alias("n_users"))
+
+
+def monthly_lifecycle(metrics: DataFrame, activity: DataFrame) -> DataFrame:
+    """New, retained, returning and lost users per calendar month and segment.
+
+    A user is active in a month with a transaction in it on or after their first
+    login.  ``activity`` holds daily rows with ``diff_days``.  ``lost_users`` were
+    not active in the next month; it is NULL in the latest month of the result, whose
+    next one is not over.
+    """
+    months = activity.where(F.col("diff_days") >= 0) \
+        .select("user_id", F.trunc("transaction_dt", "month").alias("activity_month")).distinct()
+    by_month = Window.partitionBy("user_id").orderBy("activity_month")
+    before, after = F.lag("activity_month").over(by_month), F.lead("activity_month").over(by_month)
+    placed = metrics.select("user_id", "segment").join(months, "user_id").select(
+        "segment", "activity_month", before.alias("before"), after.alias("after"))
+    month = F.col("activity_month")
+    in_a_row = F.col("before") == F.add_months(month, -1)
+    counted = placed.groupBy("activity_month", "segment").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("before").isNull()).alias("new_users"),
+        F.count_if(in_a_row).alias("retained_users"),
+        F.count_if(~in_a_row).alias("returning_users"),
+        F.count_if(F.col("after").isNull() | (F.col("after") != F.add_months(month, 1))).alias("lost"))
+    # The report has a few rows per month, so one task may see all of them.
+    latest = F.max("activity_month").over(Window.partitionBy())
+    return counted.withColumn("lost_users", F.when(month < latest, F.col("lost"))).drop("lost")

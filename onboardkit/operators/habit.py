@@ -88,13 +88,15 @@ def fits_day_mask(start: int, end: int) -> bool:
     return end - start + 1 <= MASK_WINDOW_DAYS
 
 
-def _partial_column(index: int) -> str:
+def partial_column(index: int) -> str:
+    """Name of the mergeable part of rule ``index``'s measure."""
     return f"partial_measure_{index}"
 
 
 def user_segment_partials(activity: DataFrame, rules=DEFAULT_HABIT_RULES,
                           start: int = HABIT_WINDOW_START,
-                          end: int = HABIT_WINDOW_END) -> DataFrame:
+                          end: int = HABIT_WINDOW_END,
+                          keys=("user_id", "segment")) -> DataFrame:
     """Per (user, segment): rows (the segment vote) and each rule's window part.
 
     ``activity`` holds daily rows with ``diff_days``.  An ``active_days``
@@ -111,32 +113,46 @@ def user_segment_partials(activity: DataFrame, rules=DEFAULT_HABIT_RULES,
         q = F.col(qualifying_column(i))
         if rule.measure == "active_days":
             bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(diff_days - {int(start)} AS INT))")
-            aggs.append(F.bit_or(F.when(window & (q > 0), bit)).alias(_partial_column(i)))
+            aggs.append(F.bit_or(F.when(window & (q > 0), bit)).alias(partial_column(i)))
         elif rule.measure == "rows":
-            aggs.append(F.sum(F.when(window, q)).alias(_partial_column(i)))
+            aggs.append(F.sum(F.when(window, q)).alias(partial_column(i)))
         else:
             raise ValueError(f"unknown habit measure {rule.measure!r}")
-    return activity.groupBy("user_id", "segment").agg(*aggs)
+    return activity.groupBy(*keys).agg(*aggs)
 
 
-def segments_and_measures(partials: DataFrame, rules=DEFAULT_HABIT_RULES) -> DataFrame:
+def merge_partials(parts: DataFrame, rules=DEFAULT_HABIT_RULES) -> DataFrame:
+    """Add up partials of the same (user, segment) from separate sets of transactions."""
+    aggs = [F.sum("segment_count").alias("segment_count")]
+    for i, rule in enumerate(rules):
+        merge = F.bit_or if rule.measure == "active_days" else F.sum
+        aggs.append(merge(partial_column(i)).alias(partial_column(i)))
+    return parts.groupBy("user_id", "segment").agg(*aggs)
+
+
+def segments_and_measures(partials: DataFrame, rules=DEFAULT_HABIT_RULES, keys=("user_id",),
+                          keep_parts: bool = False) -> DataFrame:
     """Per user: the winning segment (see ``winning_segment``) and each measure.
 
     One grouped pass over the (user, segment) partials gives both, so the
-    segment vote and the habit measures share a single exchange.
+    segment vote and the habit measures share a single exchange.  More
+    ``keys`` give a result for each of their values; ``keep_parts`` adds the
+    user's partials, one per segment, as the array ``parts``.
     """
     key = F.struct((-F.col("segment_count")).alias("neg"),
                    F.col("segment").isNull().alias("nul"),
                    F.col("segment").alias("segment"))
     aggs = [F.min(key).alias("w")]
     for i, rule in enumerate(rules):
-        part = F.col(_partial_column(i))
+        part = F.col(partial_column(i))
         aggs.append((F.bit_or(part) if rule.measure == "active_days" else F.sum(part))
-                    .alias(_partial_column(i)))
-    per_user = partials.groupBy("user_id").agg(*aggs)
-    cols = [F.col("user_id"), F.col("w.segment").alias("segment")]
+                    .alias(partial_column(i)))
+    if keep_parts:
+        aggs.append(F.collect_list(F.struct(*[c for c in partials.columns if c not in keys])).alias("parts"))
+    per_user = partials.groupBy(*keys).agg(*aggs)
+    cols = [*keys, F.col("w.segment").alias("segment")] + ["parts"] * keep_parts
     for i, rule in enumerate(rules):
-        part = F.col(_partial_column(i))
+        part = F.col(partial_column(i))
         value = F.bit_count(part) if rule.measure == "active_days" else part
         cols.append(F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint"))
                     .alias(measure_column(i)))

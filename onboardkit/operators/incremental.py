@@ -1,32 +1,37 @@
 """Point-in-time metrics, change feeds and incremental upkeep of the keyed table.
 
-The stored metrics table is laid out in ``user_bucket`` partitions (a hash
-of the user id).  An increment of newly landed transactions touches a set
-of users; only their metrics are recomputed (from all their transactions,
-since a segment vote spans every row), and only the buckets holding them
-are overwritten, with dynamic partition overwrite.  Buckets without a
-touched user keep their files as they are.  Because recomputation reads
-totals rather than adding deltas, applying the same increment twice gives
-the same table.
+What decides a user's row can be added up: votes per segment, the window's
+active days as a bit mask, collections.  The stored table keeps these partial
+sums beside the metrics, so an increment of new transactions is reduced on its
+own and merged with the stored sums of the users in it.  The log is never read
+again, and the rows of other users are neither read back nor rewritten.
+
+Each increment is a folder with rows for its users; the latest row of a user
+counts.  The folders' names record which increments were applied, so applying one
+again does nothing.  From time to time all current rows are written as a new base.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from onboardkit.config import MetricsConfig
+from onboardkit.functions.arms import hash_arm
+from onboardkit.operators.habit import (
+    habit_flag, merge_partials, partial_column, segments_and_measures, user_day_activity,
+    user_segment_partials, with_day_offset,
+)
+from onboardkit.operators.prepare import dedupe_onboarding, drop_flag, type_onboarding, type_transactions
 from onboardkit.plans.metrics import build_user_metrics
-from onboardkit.session import path_exists, require_checkpoint_dir
-from onboardkit.schemas import METRICS, METRICS_COLUMNS, METRICS_VALUE_COLUMNS
+from onboardkit.session import folder_names, path_exists, require_checkpoint_dir
+from onboardkit.schemas import METRICS, METRICS_VALUE_COLUMNS
 from onboardkit.sources.store import conform_metrics
 
-DEFAULT_BUCKETS = 64
-
-
 def landed_before(transactions_raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """Transactions whose ``loaded_at`` is strictly before the cutoff (UTC)."""
     return transactions_raw.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
@@ -71,82 +76,93 @@ def metrics_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(F.col("change_type").isNotNull())
 
 
-def user_bucket(col: str = "user_id", buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    """Storage bucket of a user id: a non-negative hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def write_bucketed(metrics: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
-                   only_touched: bool = False) -> None:
-    """Write metrics partitioned by user bucket.
-
-    With ``only_touched`` the write replaces just the buckets present in
-    ``metrics`` (dynamic partition overwrite); otherwise it replaces the
-    whole table.
-    """
-    conform_metrics(metrics).withColumn("user_bucket", user_bucket("user_id", buckets)) \
-        .repartition("user_bucket") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_touched else "static") \
-        .partitionBy("user_bucket").parquet(path)
-
-
-_BUCKETED = T.StructType(METRICS.fields + [T.StructField("user_bucket", T.IntegerType())])
+_NAME = re.compile(r"(\d{9})-(.*)-(increment|base)")
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored bucketed metrics table, in the metrics schema (empty if none yet)."""
-    if not path_exists(spark, path):
-        return conform_metrics(spark.createDataFrame([], _BUCKETED))
-    return conform_metrics(spark.read.schema(_BUCKETED).parquet(path))
+def user_attributes(onboarding_raw: DataFrame, config: MetricsConfig | None = None) -> DataFrame:
+    """Per onboarded user what doesn't depend on transactions: first login, arm and flags."""
+    cfg = config or MetricsConfig()
+    return dedupe_onboarding(type_onboarding(onboarding_raw)).select(
+        "user_id", "first_login_dt", hash_arm("user_id", cfg.control_share, cfg.arm_salt).alias("ab_group"),
+        drop_flag("return").alias("drop"), "activacion", "setup")
 
 
-def replace_users(spark: SparkSession, path: str, touched: DataFrame, fresh: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert into the bucketed table: ``touched`` users get their ``fresh`` rows.
+class MetricsTable:
+    """The stored per-user metrics, kept current by merging increments.
 
-    A touched user without a fresh row is deleted.  Only the buckets that
-    hold a touched user are rewritten; each keeps its untouched users'
-    stored rows.  ``fresh`` holds whole rows (not deltas), so replaying the
-    same upsert gives the same table.
+    ``attributes`` are those of ``user_attributes``; they are taken as fixed for the
+    life of the table.  One writer at a time may apply increments.
     """
-    stored = read_bucketed(spark, path).withColumn("user_bucket", user_bucket("user_id", buckets))
-    touched_buckets = touched.select(user_bucket("user_id", buckets).alias("user_bucket")).distinct()
-    carried = stored.join(touched_buckets, "user_bucket", "left_semi") \
-        .join(touched, "user_id", "left_anti").select(*METRICS_COLUMNS)
-    replacement = carried.unionByName(fresh.select(*METRICS_COLUMNS))
-    # The replacement reads the buckets it overwrites, so it is cut from
-    # its lineage before the write.
-    require_checkpoint_dir(spark)
-    replacement = replacement.checkpoint(eager=True)
-    emptied = touched_buckets.join(
-        replacement.select(user_bucket("user_id", buckets).alias("user_bucket")),
-        "user_bucket", "left_anti")
-    if emptied.isEmpty():
-        write_bucketed(replacement, path, buckets, only_touched=True)
-    else:
-        # A touched bucket lost all its users; dynamic overwrite cannot
-        # empty a partition, so the whole table is rewritten instead.
-        whole = stored.join(touched_buckets, "user_bucket", "left_anti") \
-            .select(*METRICS_COLUMNS).unionByName(replacement).checkpoint(eager=True)
-        write_bucketed(whole, path, buckets, only_touched=False)
-
-
-def merge_increment(spark: SparkSession, path: str, onboarding_raw: DataFrame,
-                    transactions_raw: DataFrame, increment: DataFrame,
-                    config: MetricsConfig | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge newly landed transactions into the stored metrics at ``path``.
-
-    ``transactions_raw`` is the whole transaction table (increment
-    included).  Users with a row in the increment are recomputed from all
-    their transactions; in each bucket holding such a user, the untouched
-    users' stored rows are carried over unchanged and the touched users'
-    rows are replaced, inserted or (when their winning segment is NULL)
-    dropped.  Returns the stored table after the merge.
-    """
-    touched = increment.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    touched_tx = transactions_raw.join(touched, "user_id", "left_semi")
-    touched_ob = onboarding_raw.join(touched, "user_id", "left_semi")
-    fresh = build_user_metrics(touched_ob, touched_tx, config)
-    replace_users(spark, path, touched, fresh, buckets)
-    return read_bucketed(spark, path)
+
+    #: Increments after which all current rows are written as a new base.
+    increments_to_base = 50
+
+    def __init__(self, spark: SparkSession, path: str, config: MetricsConfig | None = None):
+        self.spark, self.path, self.config = spark, path, config or MetricsConfig()
+
+    def _parts(self) -> list[tuple[int, str, str]]:
+        """Number, name and kind of each part that was written to its end, in order."""
+        found = [_NAME.fullmatch(name) for name in folder_names(self.spark, self.path)]
+        return sorted((int(m[1]), m[2], m[3]) for m in found
+                      if m and path_exists(self.spark, f"{self.path}/{m[0]}/_SUCCESS"))
+
+    def applied(self) -> set[str]:
+        """Names of the increments that the table holds."""
+        return {name for _, name, kind in self._parts() if kind == "increment"}
+
+    def _schema(self) -> T.StructType:
+        partial = [T.StructField("segment", T.IntegerType()), T.StructField("segment_count", T.LongType())]
+        partial += [T.StructField(partial_column(i), T.LongType()) for i in range(len(self.config.habit_rules))]
+        return T.StructType([*METRICS.fields, T.StructField("parts", T.ArrayType(T.StructType(partial))),
+                             T.StructField("part", T.IntegerType())])
+
+    def _rows(self, users: DataFrame | None = None) -> DataFrame:
+        """Current rows with their partial sums, of all users or of some."""
+        parts = self._parts()
+        last_base = max((k for k, part in enumerate(parts) if part[2] == "base"), default=0)
+        live = ["/".join((self.path, f"{number:09d}-{name}-{kind}")) for number, name, kind in parts[last_base:]]
+        if not live:
+            return self.spark.createDataFrame([], self._schema())
+        stored = self.spark.read.schema(self._schema()).parquet(*live)
+        if users is not None:
+            stored = stored.join(users, "user_id", "left_semi")
+        if len(live) == 1:
+            return stored
+        rest = [c for c in stored.columns if c != "user_id"]
+        return stored.groupBy("user_id").agg(F.max_by(F.struct(*rest), "part").alias("row")).select("user_id", "row.*")
+
+    def metrics(self) -> DataFrame:
+        """The current metrics; a user whose segment vote NULL wins has no row."""
+        return conform_metrics(self._rows().where(F.col("segment").isNotNull()))
+
+    def apply(self, name: str, attributes: DataFrame, transactions_raw: DataFrame) -> bool:
+        """Merge new transactions under the increment's ``name``; False if it was applied before.
+
+        Only rows of onboarded users with a transaction in the increment are written.
+        An increment that was interrupted leaves no complete folder and can be applied
+        again.
+        """
+        parts = self._parts()
+        if name in self.applied():
+            return False
+        cfg = self.config
+        number = parts[-1][0] + 1 if parts else 1
+        daily = user_day_activity(type_transactions(transactions_raw), cfg.habit_rules)
+        activity = with_day_offset(daily.join(attributes.select("user_id", "first_login_dt"), "user_id"))
+        merged = user_segment_partials(activity, cfg.habit_rules, cfg.window_start, cfg.window_end)
+        if parts:
+            # Used twice below: to find the users' stored sums, and to add to them.
+            require_checkpoint_dir(self.spark)
+            merged = merged.checkpoint(eager=True)
+            before = self._rows(merged.select("user_id").distinct()).select("user_id", F.inline("parts"))
+            merged = merge_partials(merged.unionByName(before), cfg.habit_rules)
+        users = segments_and_measures(merged, cfg.habit_rules, keep_parts=True)
+        fresh = attributes.join(users, "user_id").withColumn("habito_calc", habit_flag(cfg.habit_rules))
+        self._write(fresh, number, name, "increment")
+        if len(parts) - max((k for k, part in enumerate(parts) if part[2] == "base"), default=0) >= self.increments_to_base:
+            self._write(self._rows(), number + 1, name, "base")
+        return True
+
+    def _write(self, rows: DataFrame, number: int, name: str, kind: str) -> None:
+        rows.withColumn("part", F.lit(number)).select(self._schema().fieldNames()) \
+            .write.mode("overwrite").parquet(f"{self.path}/{number:09d}-{name}-{kind}")

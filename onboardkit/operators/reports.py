@@ -245,3 +245,26 @@ __all__ = [
     "segment_distribution", "segment_metrics", "valid_segment_metrics", "with_segment_label",
     "HABIT_LABEL_NO", "HABIT_LABEL_YES",
 ]
+
+
+CUBE_DIMENSIONS = ("ab_group", "segment_nombre", "country", "acquisition_channel")
+
+
+def dashboard_cube(metrics: DataFrame, users: DataFrame) -> DataFrame:
+    """Outcomes for every combination of arm, segment label, country and channel.
+
+    ``users`` is the current user dimension.  ``grouped_by`` names the dimensions that
+    a row is for; the others are NULL in it.  NULL is a value of country and channel;
+    rows by segment label leave out users without one.
+
+    Users are summed once, to one row per combination of all four; the cube is
+    computed from those few rows.
+    """
+    wide = with_segment_label(metrics).join(users.select("user_id", "country", "acquisition_channel"), "user_id", "left")
+    finest = wide.groupBy(*CUBE_DIMENSIONS).agg(*kpi_aggregates())
+    counts = [c for c in finest.columns if c not in CUBE_DIMENSIONS]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(
+        names.alias("grouped_by"), F.grouping("segment_nombre").alias("any_segment"), *[F.sum(c).alias(c) for c in counts])
+    return cube.where((F.col("any_segment") == 1) | F.col("segment_nombre").isNotNull()) \
+        .withColumns(kpi_rates()).select("grouped_by", *kpi_columns(CUBE_DIMENSIONS))

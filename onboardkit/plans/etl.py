@@ -25,7 +25,7 @@ from onboardkit.operators.prepare import (
 from onboardkit.plans.metrics import MetricsParts
 from onboardkit.schemas import METRICS
 from onboardkit.session import work_location
-from onboardkit.sources.raw import read_onboarding, read_raw_tables, read_transactions
+from onboardkit.sources.raw import read_extract, read_onboarding, read_raw_tables, read_transactions
 from onboardkit.sources.store import (
     export_users, read_metrics, table_status, write_csv, write_metrics,
 )
@@ -115,15 +115,18 @@ def filtered_export(spark: SparkSession, metrics: DataFrame, out_dir: str,
     path = export_users(rows, out_dir, now)
     counts = reports.filter_match_count(metrics, ab_group, segment_nombre, outcome)
     _log_rows("drill-down matches", counts)
-    exported = spark.read.option("header", True).schema(rows.schema).csv(path)
+    exported = read_extract(spark, path, rows.schema, "csv")
     return path, exported, counts
 
 
 def filtered_user_export(spark, base_dir):
     """Rows of treatment Sellers with a habit, exported as a stamped CSV."""
-    metrics = MetricsParts(read_onboarding(spark, base_dir),
-                           read_transactions(spark, base_dir)).metrics
-    _, exported, _ = filtered_export(spark, metrics, work_location(spark, "filtered_user_export"),
+    location = work_location(spark, "filtered_user_export")
+    # Stored once: the export and its counts would each build the metrics anew.
+    write_metrics(MetricsParts(read_onboarding(spark, base_dir), read_transactions(spark, base_dir)).metrics,
+                  os.path.join(location, "metrics"))
+    metrics = read_metrics(spark, os.path.join(location, "metrics"))
+    _, exported, _ = filtered_export(spark, metrics, location,
                                      ab_group="treatment", segment_nombre="Sellers",
                                      outcome="Con Hábito")
     return exported

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from onboardkit.config import (
     ONBOARDING_TABLE, SEGMENT_SELLERS, TRANSACTIONS_TABLE, USERS_TABLE,
 )
-from onboardkit.operators import approx, audit, cohorts, experiment, incremental, models, reports
+from onboardkit.operators import (
+    approx, audit, cohorts, experiment, history, incremental, models, reports, versions,
+)
 from onboardkit.operators.habit import fill_measures, habit_flag, measure_column
 from onboardkit.operators.prepare import (
     dedupe_onboarding, flags_from_dates, resolve_segments, segment_votes, type_onboarding,
 )
+from onboardkit.operators.skew import join_spread
 from onboardkit.plans.metrics import MetricsParts
 from onboardkit.schemas import METRICS_COLUMNS
 from onboardkit.session import work_location
@@ -46,6 +49,13 @@ def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return _parts(spark, base_dir).metrics
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a result as a table in a fresh folder and return it, read back."""
+    path = work_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _enriched(parts: MetricsParts) -> DataFrame:
     """Metrics rows with the kept onboarding record's dates and return flag."""
     return parts.enriched.select(*METRICS_COLUMNS, "first_login_dt", "activacion_dt",
@@ -95,7 +105,7 @@ def window_rows(parts: MetricsParts) -> DataFrame:
     cfg = parts.config
     users = parts.enriched.select("user_id", F.col("segment").alias("user_segment"),
                                   "ab_group", "first_login_dt")
-    rows = parts.transactions.join(users, "user_id", "inner") \
+    rows = join_spread(parts.transactions, users) \
         .withColumn("diff_days", F.datediff("transaction_dt", "first_login_dt"))
     return rows.where(F.col("diff_days").between(cfg.window_start, cfg.window_end)).select(
         "user_id", "transaction_dt", "type", "segment", "user_segment", "ab_group", "diff_days")
@@ -271,6 +281,24 @@ def users_current_dimension(spark, base_dir):
     return audit.current_users(read_users(spark, base_dir))
 
 
+def dashboard_cube(spark, base_dir):
+    """Outcomes for all combinations of arm, segment, country and channel, stored and read back."""
+    return _stored(spark, "dashboard_cube", reports.dashboard_cube(
+        _metrics(spark, base_dir), audit.current_users(read_users(spark, base_dir))))
+
+
+def ab_metrics_by_channel(spark, base_dir):
+    """Outcomes per acquisition channel and arm."""
+    users = audit.current_users(read_users(spark, base_dir)).select("user_id", "acquisition_channel")
+    return reports.kpi_report(_metrics(spark, base_dir).join(users, "user_id", "left"), ["acquisition_channel", "ab_group"])
+
+
+def transactions_with_user_version(spark, base_dir):
+    """Every transaction with its user's attributes as of its date, stored and read back."""
+    return _stored(spark, "transactions_with_user_version", versions.with_user_version(
+        read_transactions(spark, base_dir), read_users(spark, base_dir)))
+
+
 # --- audits ---------------------------------------------------------------
 
 def input_row_counts(spark, base_dir):
@@ -388,6 +416,12 @@ def habit_reached_day(spark, base_dir):
                                      parts.config.window_start, parts.config.window_end)
 
 
+def monthly_user_lifecycle(spark, base_dir):
+    """New, retained, returning and lost users per month and segment."""
+    parts = _shared_parts(spark, base_dir)
+    return cohorts.monthly_lifecycle(parts.metrics, parts.activity)
+
+
 def transaction_offset_profile(spark, base_dir):
     """Onboarded users' transactions by position relative to first login."""
     return cohorts.transaction_offset_profile(_parts(spark, base_dir).activity)
@@ -472,13 +506,21 @@ def metrics_changes_since_cutoff(spark, base_dir, cutoff: _dt.datetime = INCREME
 
 def metrics_incremental_upsert(spark, base_dir, cutoff: _dt.datetime = INCREMENT_CUTOFF):
     """Initial load at the cutoff, then one merged increment of later arrivals."""
-    path = work_location(spark, "metrics_incremental_upsert")
-    onboarding = read_onboarding(spark, base_dir)
+    location = work_location(spark, "metrics_incremental_upsert")
     transactions = read_transactions(spark, base_dir)
-    incremental.write_bucketed(incremental.user_metrics_as_of(onboarding, transactions, cutoff),
-                               path)
-    return incremental.merge_increment(spark, path, onboarding, transactions,
-                                       incremental.landed_since(transactions, cutoff))
+    # Written once, since every increment joins with them.
+    incremental.user_attributes(read_onboarding(spark, base_dir)).write.parquet(f"{location}/attributes")
+    attributes = spark.read.parquet(f"{location}/attributes")
+    table = incremental.MetricsTable(spark, f"{location}/metrics")
+    table.apply("before-cutoff", attributes, incremental.landed_before(transactions, cutoff))
+    table.apply("since-cutoff", attributes, incremental.landed_since(transactions, cutoff))
+    return table.metrics()
+
+
+def metrics_history(spark, base_dir):
+    """Every user's metrics with the dates between which they stood, stored and read back."""
+    return _stored(spark, "metrics_history", history.metrics_history(
+        read_onboarding(spark, base_dir), read_transactions(spark, base_dir)))
 
 
 # --- models ---------------------------------------------------------------

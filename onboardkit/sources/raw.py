@@ -5,6 +5,11 @@ by name (never by position), extra columns are tolerated and dropped, and
 values are cast to the declared type.  Parquet is the default format; CSV
 extracts are read as text (no schema inference, so an id like ``007``
 keeps its zeros) and cast by name.
+
+CSV files have one dialect for reading and writing, in which every value
+survives: NULL is an empty field and empty text a quoted empty one, quotes
+are doubled, backslashes are ordinary characters, and white space and line
+breaks stay as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +24,26 @@ from onboardkit.config import ONBOARDING_TABLE, TRANSACTIONS_TABLE, USERS_TABLE
 from onboardkit.schemas import RAW_SCHEMAS
 
 
+_CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Instants are written with their offset, so they don't depend on the session's time zone.
+CSV_WRITE_OPTIONS = _CSV_DIALECT | {"nullValue": "", "emptyValue": '""',
+                                    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: The reader takes empty text for NULL if its null value is empty text, hence one that no extract holds.
+CSV_READ_OPTIONS = _CSV_DIALECT | {"nullValue": "\0null\0", "emptyValue": "", "multiLine": True}
+
+
+def read_csv(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    """Read CSV files with a header as text columns.
+
+    All files must have the same columns in the same order, or the job fails.
+    Values may hold line breaks, so a file is read by one task: large extracts
+    should come as many files.
+    """
+    reader = spark.read.options(**(CSV_READ_OPTIONS | (options or {})))
+    return reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
+
+
 def conform(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Select the schema's columns by name, cast to their declared types.
 
@@ -49,11 +74,10 @@ def extract_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_extract(spark: SparkSession, path: str, schema: T.StructType,
                  fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read one extract and conform it to ``schema`` by column name."""
-    reader = spark.read.options(**(options or {}))
     if fmt == "csv":
-        df = reader.option("header", True).option("inferSchema", False).csv(path)
+        df = read_csv(spark, path, options)
     else:
-        df = reader.format(fmt).load(path)
+        df = spark.read.options(**(options or {})).format(fmt).load(path)
     return conform(df, schema)
 
 

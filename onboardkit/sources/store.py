@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onboardkit.schemas import METRICS
-from onboardkit.sources.raw import conform
+from onboardkit.sources.raw import CSV_WRITE_OPTIONS, conform, read_csv
 
 
 def conform_metrics(df: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def read_metrics(spark: SparkSession, target: str, fmt: str = "parquet",
     if as_table:
         df = spark.table(target)
     elif fmt == "csv":
-        df = spark.read.options(**(options or {})).option("header", True).csv(target)
+        df = read_csv(spark, target, options)
     else:
         df = spark.read.format(fmt).options(**(options or {})).load(target)
     return conform_metrics(df)
@@ -59,10 +59,10 @@ def table_status(metrics: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with a header row (one part file per task).
 
-    White space around values is kept: ids compare exactly.
+    Every value can be read back exactly with ``read_csv``; only a row whose one
+    and only column is NULL would be an empty line, which readers skip.
     """
-    df.write.mode("overwrite").csv(path, header=True, ignoreLeadingWhiteSpace=False,
-                                   ignoreTrailingWhiteSpace=False)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def stamp(now: _dt.datetime | None = None) -> str:

@@ -1,28 +1,16 @@
 """Streaming upkeep of the per-user metrics table.
 
 Transactions arrive as a stream; the onboarding table is static.  Each
-arriving row, however late, updates its user's segment vote and habit
-measures, and the user's row in the keyed metrics table is replaced.
-
-Plan:
-
-1. The deduplicated onboarding records are written once to a table under
-   the job's folder (arm, flags and first login per user); every
-   micro-batch joins against that table instead of re-deriving it.
-2. Each transaction is reduced to what the state needs: its segment, and
-   per habit rule whether it counts (inside the day window, of the rule's
-   types) with its day offset.
-3. ``applyInPandasWithState`` keyed by user keeps a bounded state per user:
-   votes per segment code (a handful of entries), the distinct window day
-   offsets of each active-days rule (at most the window length) and the
-   counted rows of each rows rule.  Rows reach the function in Arrow
-   chunks, so a hot seller's rows are folded chunk by chunk in bounded
-   memory.
-4. The users touched by a micro-batch, with their current segment and
-   habit, are staged to a folder named by batch id and upserted into the
-   bucketed metrics table: only buckets holding a touched user are
-   rewritten, and a user whose vote NULL now wins is deleted.  Rows are
-   totals, not deltas, so a replayed batch gives the same table.
+arriving row, however late, updates its user's segment vote and habit.
+
+Every micro-batch is an increment of the keyed metrics table
+(``operators.incremental.MetricsTable``): built-in aggregates reduce it to a few
+sums per user and segment, which are merged with the stored ones.  The table
+thus holds the state per user, and no state store or Python worker is needed.
+
+The stream's checkpoint holds its progress.  A batch that was stopped runs again
+under its old number: if the table has it already, nothing is written, so no row
+is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -30,176 +18,40 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from onboardkit.config import MetricsConfig, TRANSACTION_DATE_COLUMN
-from onboardkit.functions.arms import hash_arm
-from onboardkit.functions.dates import days_between, parse_date_text
-from onboardkit.operators.habit import rule_row_filter
-from onboardkit.operators.incremental import DEFAULT_BUCKETS, read_bucketed, replace_users
-from onboardkit.operators.prepare import dedupe_onboarding, drop_flag, type_onboarding
-from onboardkit.schemas import METRICS_COLUMNS
+
+from onboardkit.config import MetricsConfig
+from onboardkit.operators.incremental import MetricsTable, user_attributes
 from onboardkit.session import path_exists, work_location
 from onboardkit.sources.raw import read_onboarding
 from onboardkit.streaming.source import extract_stream, job_folders, run_until_caught_up
 
-USER_UPDATE = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("segment", T.IntegerType()),
-    T.StructField("habito_calc", T.IntegerType()),
-])
-
 
-def _state_schema(rules) -> T.StructType:
-    fields = [
-        T.StructField("codes", T.ArrayType(T.IntegerType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("null_votes", T.LongType()),
-    ]
-    for i, rule in enumerate(rules):
-        if rule.measure == "active_days":
-            fields.append(T.StructField(f"days_{i}", T.ArrayType(T.IntegerType())))
-        else:
-            fields.append(T.StructField(f"rows_{i}", T.LongType()))
-    return T.StructType(fields)
-
-
-def user_state_updater(rules):
-    """The per-user state function: fold arriving rows, emit the user's current row.
-
-    The function runs in Python workers; it refers only to plain values
-    (rules as tuples) and pandas, so workers need no package import.
-    """
-    plain = tuple((r.segment, r.measure, int(r.minimum)) for r in rules)
-
-    def winning_code(votes, null_votes):
-        # Most frequent code; ties to the lowest; NULL wins only with more rows.
-        best = None
-        for code in sorted(votes):
-            if best is None or votes[code] > votes[best]:
-                best = code
-        if best is None or null_votes > votes[best]:
-            return None
-        return best
-
-    def update(key, chunks, state):
-        import pandas as pd
-        (user_id,) = key
-        if state.exists:
-            saved = state.get
-            votes = dict(zip(saved[0] or [], saved[1] or []))
-            null_votes = saved[2] or 0
-            measures = list(saved[3:])
-        else:
-            votes, null_votes = {}, 0
-            measures = [[] if m == "active_days" else 0 for _, m, _ in plain]
-        days = [set(v) if m == "active_days" else None for (_, m, _), v in zip(plain, measures)]
-        rows = [v if m == "rows" else None for (_, m, _), v in zip(plain, measures)]
-        for pdf in chunks:
-            seg = pdf["segment"]
-            null_votes += int(seg.isna().sum())
-            for code, n in seg.dropna().astype("int64").value_counts().items():
-                votes[int(code)] = votes.get(int(code), 0) + int(n)
-            for i, (_, measure, _) in enumerate(plain):
-                counted = pdf[f"q_{i}"].fillna(False).astype(bool)
-                if measure == "active_days":
-                    days[i].update(int(d) for d in pdf.loc[counted, "diff_days"].unique())
-                else:
-                    rows[i] += int(counted.sum())
-        saved_measures = [sorted(days[i]) if m == "active_days" else int(rows[i])
-                          for i, (_, m, _) in enumerate(plain)]
-        codes = sorted(votes)
-        state.update(tuple([codes, [int(votes[c]) for c in codes], int(null_votes)]
-                           + saved_measures))
-        segment = winning_code(votes, null_votes)
-        habit = 0
-        for i, (rule_segment, measure, minimum) in enumerate(plain):
-            if segment == rule_segment:
-                value = len(days[i]) if measure == "active_days" else rows[i]
-                habit = 1 if value >= minimum else 0
-                break
-        yield pd.DataFrame({"user_id": [user_id],
-                            "segment": pd.array([segment], dtype="Int32"),
-                            "habito_calc": pd.array([habit], dtype="Int32")})
-    return update
-
-
-def onboarding_attributes(onboarding_raw: DataFrame, config: MetricsConfig) -> DataFrame:
-    """Per onboarded user: first login, arm and the copied flags."""
-    ob = dedupe_onboarding(type_onboarding(onboarding_raw))
-    return ob.select(
-        "user_id", "first_login_dt",
-        hash_arm("user_id", config.control_share, config.arm_salt).alias("ab_group"),
-        drop_flag("return").alias("drop"), "activacion", "setup")
-
-
-def user_updates(stream: DataFrame, attributes: DataFrame,
-                 config: MetricsConfig | None = None) -> DataFrame:
-    """Streaming plan: the current (segment, habito_calc) of every touched user."""
-    cfg = config or MetricsConfig()
-    rules = cfg.habit_rules
-    rows = stream.select(
-        "user_id", "segment", "type",
-        parse_date_text(TRANSACTION_DATE_COLUMN).alias("transaction_dt")) \
-        .where(F.col("user_id").isNotNull()) \
-        .join(attributes.select("user_id", "first_login_dt"), "user_id", "inner")
-    offset = days_between("transaction_dt", "first_login_dt")
-    in_window = offset.between(cfg.window_start, cfg.window_end)
-    reduced = rows.select(
-        "user_id", "segment", offset.alias("diff_days"),
-        *[F.coalesce(in_window & rule_row_filter(rule), F.lit(False)).alias(f"q_{i}")
-          for i, rule in enumerate(rules)])
-    return reduced.groupBy("user_id").applyInPandasWithState(
-        user_state_updater(rules), USER_UPDATE, _state_schema(rules), "Update",
-        GroupStateTimeout.NoTimeout)
-
-
-def _upsert_batch(table: str, staged: str, attributes_path: str, buckets: int):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stage = os.path.join(staged, f"batch_id={batch_id}")
-        # Staging cuts the micro-batch from the stateful lineage, so the
-        # upsert can read it several times without re-running the state
-        # update, and survives the loss of an executor.
-        batch.write.mode("overwrite").parquet(stage)
-        changed = spark.read.parquet(stage)
-        attributes = spark.read.parquet(attributes_path)
-        fresh = changed.where(F.col("segment").isNotNull()) \
-            .join(attributes, "user_id", "inner").select(*METRICS_COLUMNS)
-        replace_users(spark, table, changed.select("user_id"), fresh, buckets)
-    return upsert
+def metrics_table(spark: SparkSession, location: str, config: MetricsConfig | None = None) -> MetricsTable:
+    """The keyed metrics table that the refresh job under ``location`` keeps current."""
+    return MetricsTable(spark, os.path.join(job_folders(location)["output"], "metrics"), config)
 
 
 def run_metrics_refresh(spark: SparkSession, stream: DataFrame, onboarding_raw: DataFrame,
-                        location: str, config: MetricsConfig | None = None,
-                        buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
-    """Keep the keyed metrics table under ``location`` current from ``stream``.
+                        location: str, config: MetricsConfig | None = None, available_now: bool = True):
+    """Keep the metrics table under ``location`` current from ``stream``.
 
-    The static onboarding attributes are written once; a restarted run
-    finds them and its checkpoint, and continues.
+    The onboarding attributes are written once; a restarted run finds them
+    and its checkpoint, and continues.
     """
-    cfg = config or MetricsConfig()
     folders = job_folders(location)
-    attributes_path = folders["static"]
-    if not path_exists(spark, os.path.join(attributes_path, "_SUCCESS")):
-        onboarding_attributes(onboarding_raw, cfg).write.mode("overwrite").parquet(attributes_path)
-    attributes = spark.read.parquet(attributes_path)
-    updates = user_updates(stream, attributes, cfg)
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        _upsert_batch(metrics_table_path(location), folders["staged"], attributes_path, buckets))
-    return run_until_caught_up(writer, folders["checkpoint"], available_now)
+    if not path_exists(spark, os.path.join(folders["static"], "_SUCCESS")):
+        user_attributes(onboarding_raw, config).write.mode("overwrite").parquet(folders["static"])
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        metrics_table(session, location, config).apply(
+            f"batch{batch_id}", session.read.parquet(folders["static"]), batch)
 
-def metrics_table_path(location: str) -> str:
-    """The keyed metrics table a refresh job keeps current."""
-    return os.path.join(job_folders(location)["output"], "metrics")
+    return run_until_caught_up(stream.writeStream.foreachBatch(merge), folders["checkpoint"], available_now)
 
 
 def metrics_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the transaction extract in ``base_dir`` into a fresh keyed metrics table."""
     location = work_location(spark, "metrics_stream_refresh")
-    stream = extract_stream(spark, base_dir)
-    run_metrics_refresh(spark, stream, read_onboarding(spark, base_dir), location)
-    return read_bucketed(spark, metrics_table_path(location))
+    run_metrics_refresh(spark, extract_stream(spark, base_dir), read_onboarding(spark, base_dir), location)
+    return metrics_table(spark, location).metrics()
