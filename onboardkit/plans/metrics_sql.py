@@ -329,10 +329,75 @@ SELECT load_date, CAST(count(*) AS BIGINT) AS n_rows,
 FROM t GROUP BY load_date"""
 
 
+CURRENT_USERS_CTE = """
+current_users AS (
+  SELECT user_id, country, lower(regexp_replace(acquisition_channel, '^\\s+|\\s+$', '', 'g')) AS acquisition_channel
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) AS rn FROM dim_users)
+  WHERE rn = 1
+)"""
+
+_KPI_SQL = """count(*) AS total_users,
+  coalesce(sum(activacion), 0)::BIGINT AS activated_users, coalesce(sum(setup), 0)::BIGINT AS setup_users,
+  sum(habito_calc)::BIGINT AS habit_users, sum("drop")::BIGINT AS drop_users,
+  coalesce(sum(activacion), 0) / count(*) * 100 AS activation_rate, coalesce(sum(setup), 0) / count(*) * 100 AS setup_rate,
+  sum(habito_calc) / count(*) * 100 AS habit_rate, sum("drop") / count(*) * 100 AS drop_rate"""
+
+DASHBOARD_CUBE_SQL = BASE + f""",{CURRENT_USERS_CTE},
+wide AS (
+  SELECT m.*, CASE segment WHEN 1 THEN 'Individuals' WHEN 2 THEN 'Sellers' END AS segment_nombre,
+         country, acquisition_channel
+  FROM metrics m LEFT JOIN current_users USING (user_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(ab_group) = 0 THEN 'ab_group' END,
+                 CASE WHEN grouping(segment_nombre) = 0 THEN 'segment_nombre' END,
+                 CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(acquisition_channel) = 0 THEN 'acquisition_channel' END) AS grouped_by,
+       ab_group, segment_nombre, country, acquisition_channel, {_KPI_SQL}
+FROM wide GROUP BY CUBE (ab_group, segment_nombre, country, acquisition_channel)
+HAVING grouping(segment_nombre) = 1 OR segment_nombre IS NOT NULL"""
+
+AB_METRICS_BY_CHANNEL_SQL = BASE + f""",{CURRENT_USERS_CTE}
+SELECT acquisition_channel, ab_group, {_KPI_SQL}
+FROM metrics LEFT JOIN current_users USING (user_id) GROUP BY acquisition_channel, ab_group"""
+
+TRANSACTIONS_WITH_USER_VERSION_SQL = f"WITH {TRANSACTIONS_TYPED_CTE}," + """
+versions AS (
+  SELECT DISTINCT user_id, updated_at, country, acquisition_channel, device_os FROM dim_users
+)
+SELECT t.user_id, t.transaction_dt, t.segment, t.type, t.loaded_at, v.country,
+       lower(regexp_replace(v.acquisition_channel, '^\\s+|\\s+$', '', 'g')) AS acquisition_channel,
+       v.device_os, v.updated_at AS version_updated_at
+FROM tx t ASOF LEFT JOIN versions v
+  ON t.user_id = v.user_id AND (t.transaction_dt + INTERVAL 1 DAY)::TIMESTAMPTZ > v.updated_at::TIMESTAMPTZ"""
+
+MONTHLY_USER_LIFECYCLE_SQL = BASE + """,
+months AS (
+  SELECT DISTINCT m.user_id, m.segment, date_trunc('month', t.transaction_dt)::DATE AS month
+  FROM metrics m JOIN ob ON ob.user_id = m.user_id JOIN tx t ON t.user_id = m.user_id
+  WHERE t.transaction_dt >= ob.first_login_dt
+),
+placed AS (
+  SELECT a.month, a.segment, p.month IS NOT NULL AS was_active, n.month IS NOT NULL AS stays,
+         a.month = min(a.month) OVER (PARTITION BY a.user_id) AS is_first
+  FROM months a
+  LEFT JOIN months p ON p.user_id = a.user_id AND p.month = a.month - INTERVAL 1 MONTH
+  LEFT JOIN months n ON n.user_id = a.user_id AND n.month = a.month + INTERVAL 1 MONTH
+)
+SELECT month AS activity_month, segment, count(*) AS active_users, count(*) FILTER (is_first) AS new_users,
+       count(*) FILTER (was_active) AS retained_users,
+       count(*) FILTER (NOT was_active AND NOT is_first) AS returning_users,
+       CASE WHEN month < (SELECT max(month) FROM months) THEN count(*) FILTER (NOT stays) END AS lost_users
+FROM placed GROUP BY month, segment"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL keyed by the name of the query it states."""
     return {
         "user_metrics": USER_METRICS_SQL,
+        "dashboard_cube": DASHBOARD_CUBE_SQL,
+        "ab_metrics_by_channel": AB_METRICS_BY_CHANNEL_SQL,
+        "transactions_with_user_version": TRANSACTIONS_WITH_USER_VERSION_SQL,
+        "monthly_user_lifecycle": MONTHLY_USER_LIFECYCLE_SQL,
         "milestone_order_check": MILESTONE_ORDER_CHECK_SQL,
         "onboarding_conflicts": ONBOARDING_CONFLICTS_SQL,
         "habit_threshold_sweep": HABIT_THRESHOLD_SWEEP_SQL,
