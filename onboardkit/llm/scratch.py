@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from onboardkit.session import work_location
 
 
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 class Scratch:
     """Writes tables to a fresh folder and removes those that are used up."""
 
@@ -20,11 +23,20 @@ class Scratch:
         self._made: dict[int, tuple[DataFrame, str]] = {}
         self._count = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as Parquet and return the written table."""
+    def save(self, df: DataFrame, arrow_rows: int | None = None) -> DataFrame:
+        """Write ``df`` as Parquet and return the written table.
+
+        ``arrow_rows`` is how many rows Python steps of this table get at once, if
+        not the session's number; rows with long arrays need a smaller one.
+        """
         self._count += 1
         path = f"{self.folder}/{self._count}"
-        df.write.parquet(path)
+        usual = self.spark.conf.get(_ARROW_ROWS)
+        self.spark.conf.set(_ARROW_ROWS, str(arrow_rows or usual))
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_ARROW_ROWS, usual)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(table)] = (table, path)
         return table

@@ -31,6 +31,8 @@ from onboardkit.llm.textscan import hash_spans
 ALIGN_BYTES = 1 << 19
 #: Most frequent pairs whose counts are sent to every task (5 MB); the others are joined.
 FREQUENT_PAIRS = 1 << 18
+#: Rows that pass between Spark and a Python step at once; each has some thousand links.
+ARROW_ROWS = 1000
 #: Texts whose links are judged at once.
 ROWS_AT_ONCE = 256
 #: Pairs that a task counts before it passes them on.
@@ -369,7 +371,7 @@ def summarise(docs: DataFrame, byte_level_path: str, pieces_path: str, scratch:
 
     stored = scratch.save(docs.mapInArrow(
         run, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, "
-             "a_links array<int>, b_links array<int>, pair long, n_docs long"))
+             "a_links array<int>, b_links array<int>, pair long, n_docs long"), ARROW_ROWS)
     counts = (stored.where("pair is not null").groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
               .select(F.shiftright("pair", 32).cast("int").alias("a"),
                       F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n_docs"))
@@ -413,7 +415,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, scratch: Scratch) -> Data
     fields = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in kept)
     scored = scratch.save(aligned.mapInArrow(
         run, f"{fields}, n_links long, n_best long, count_sum long, rare array<struct<a: int, b: int, times: long>>")
-        .withColumn("row", F.monotonically_increasing_id()))
+        .withColumn("row", F.monotonically_increasing_id()), ARROW_ROWS)
     rest = (scored.select("row", F.inline("rare")).join(counts, ["a", "b"]).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
         F.sum(F.col("times") * F.col("n_docs")).alias("more_sum")))
