@@ -152,9 +152,11 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = np.flatnonzero(data == 0x20)
     ends = np.zeros(len(data) + 1, bool)
     ends[bounds] = True
-    at = at[_ends_character(data, at) & ~ends[at + 1]]
-    cuts = np.unique(np.concatenate([at, bounds[:-1][np.diff(bounds) > 0]]))
-    return cuts, np.searchsorted(bounds, cuts, side="right") - 1
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at[_ends_character(data, at) & ~ends[at + 1]]] = True
+    cut[bounds[:-1]] = True
+    cuts = np.flatnonzero(cut[:len(data)])
+    return cuts, np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(cuts, bounds)))
 
 
 def _encode_each(side: ByteLevelTokens | PieceTokens, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +206,8 @@ class StretchTokens:
 def _whole(spans: Spans, ids: np.ndarray, owner: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """Which texts the tokens give back byte by byte."""
     joined = spans.join(ids).tobytes()
+    if joined == b"".join(texts):
+        return np.ones(len(texts), bool)
     ends = np.cumsum(np.bincount(owner, spans.size[ids], len(texts)).astype(np.int64)).tolist()
     return np.array([joined[low:high] == text for low, high, text in zip([0, *ends[:-1]], ends, texts, strict=True)], bool)
 
@@ -281,6 +285,13 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), counts)
 
 
+def _ends_group(row: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which tokens of one side are the last of their group."""
+    last = np.ones(len(row), bool)
+    last[:-1] = (row[1:] != row[:-1]) | (group[1:] != group[:-1])
+    return last
+
+
 class GroupDigests:
     """Digests of the ids of all groups of a text.
 
@@ -298,17 +309,19 @@ class GroupDigests:
         most = int(ids.max(initial=0))
         if most * 3 + 3 > len(self._numbers.size):
             self._numbers = Spans([f"{k}{mark}".encode() for k in range(max(1 << 16, most + 1)) for mark in ",|;"])
-        row = np.concatenate([row_a, row_b])
-        group = np.concatenate([batch["a_groups"].flatten().to_numpy(), batch["b_groups"].flatten().to_numpy()])
-        side = np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((side, group, row))
-        row, group, side = row[order], group[order], side[order]
-        last = np.ones(len(order), bool)
-        last[:-1] = (row[1:] != row[:-1]) | (group[1:] != group[:-1]) | (side[1:] != side[:-1])
-        marked = ids[order] * 3 + np.where(last, side + 1, 0)
+        # Each group has tokens of both sides: A's ids come first, then B's, then the next group.
+        last_a, last_b = (_ends_group(row, batch[name].flatten().to_numpy())
+                          for row, name in ((row_a, "a_groups"), (row_b, "b_groups")))
+        held_a, held_b = (np.diff(np.flatnonzero(last), prepend=-1) for last in (last_a, last_b))
+        place = np.concatenate([np.arange(len(a)) + np.repeat(np.cumsum(held_b) - held_b, held_a),
+                                np.arange(len(b)) + np.repeat(np.cumsum(held_a), held_b)])
+        marked = np.empty(len(ids), np.int64)
+        marked[place] = ids * 3 + np.concatenate([last_a, last_b * 2])
         listing = self._numbers.join(marked).tobytes()
-        ends = np.cumsum(np.bincount(row, self._numbers.size[marked], len(batch)).astype(np.int64)).tolist()
-        return np.bincount(row[last & (side == 0)], minlength=len(batch)), [
+        sizes = self._numbers.size[marked]
+        tokens = np.cumsum(np.bincount(row_a, minlength=len(batch)) + np.bincount(row_b, minlength=len(batch)))
+        ends = np.concatenate([[0], np.cumsum(sizes)])[tokens].tolist()
+        return np.bincount(row_a[last_a], minlength=len(batch)), [
             hashlib.sha256(listing[i:j - 1]).hexdigest() if j > i else "" for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
 
@@ -325,12 +338,15 @@ class PairCounts:
         self.pairs, self.docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def add(self, batch: pa.RecordBatch) -> None:
-        pair, row = _pairs(batch)
-        order = np.lexsort((row, pair))
-        pair, row = pair[order], row[order]
-        new = np.ones(len(pair), bool)
-        new[1:] = (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])
-        found, once = np.unique(pair[new], return_counts=True)
+        a, row = _flat(batch["a_links"])
+        b = batch["b_links"].flatten().to_numpy()
+        # One number for pair and row, so that a plain sort finds a text's repeated pairs.
+        most_b = int(b.max(initial=0)) + 1
+        both = np.sort((a.astype(np.int64) * most_b + b) * len(batch) + row)
+        pair = both[np.diff(both, prepend=-1) > 0] // max(len(batch), 1)
+        opens = np.flatnonzero(np.diff(pair, prepend=-1))
+        found, once = pair[opens], np.diff(np.append(opens, len(pair)))
+        found = found // most_b << 32 | found % most_b
         self.pairs, at = np.unique(np.concatenate([self.pairs, found]), return_inverse=True)
         self.docs = np.bincount(at, np.concatenate([self.docs, once]), len(self.pairs)).astype(np.int64)
 
