@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onboardkit.llm.textscan import SLICE_BYTES
+from onboardkit.llm.workers import frugal
 
 #: How the vocabulary's tokenizer splits texts: endings, letters, digits, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,6 +101,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     of ints. A null or empty text has an empty array. Repeated rows and null ids
     are encoded like any other. Other columns are ignored.
     """
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks_path, split_pattern)
         for batch in batches:
@@ -121,6 +123,7 @@ def decode(tokens: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
     empty array gives no bytes; an id that the file lacks fails the job. Other
     columns are ignored.
     """
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks_path)
         for batch in batches:

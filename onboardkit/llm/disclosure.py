@@ -22,6 +22,7 @@ from onboardkit.llm.keyfilter import key_filter, may_contain
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.spans import Found, count_kind, find_spans, key_of, list_spans, matches, replace_spans
 from onboardkit.llm.textscan import ALPHANUMERIC, Words, mix, scan_words
+from onboardkit.llm.workers import frugal
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 BASE_KINDS = 4
@@ -112,6 +113,7 @@ def _texts_with_entities(docs: DataFrame) -> DataFrame:
 
     ``near`` lists the entities' keys and ``context`` a hash of what surrounds each.
     """
+    @frugal
     def run(batches):
         for batch in batches:
             rows = []
@@ -137,6 +139,7 @@ def _meetings(texts: DataFrame, entities: DataFrame) -> DataFrame:
     """
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(entities, "near"))
 
+    @frugal
     def run(batches):
         for batch in batches:
             entities = list(zip(batch["near"].to_pylist(), batch["context"].to_pylist(), strict=True))
@@ -170,6 +173,7 @@ def _documents_with(docs: DataFrame, terms: DataFrame, copied: DataFrame) -> Dat
     context = docs.sparkSession.sparkContext
     wanted, repeated = context.broadcast(key_filter(terms, "term")), context.broadcast(key_filter(copied, "copy"))
 
+    @frugal
     def run(batches):
         for batch in batches:
             copies = batch["copy"].to_numpy().view(np.uint64)

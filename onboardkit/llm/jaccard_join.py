@@ -34,6 +34,7 @@ from onboardkit.llm.components import component_roots, connected_components, sta
 from onboardkit.llm.keyfilter import key_filter, may_contain
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.textscan import Words, mix, scan_words, shingle_sets
+from onboardkit.llm.workers import frugal
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 75
@@ -115,6 +116,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [none, none, none, pa.nulls(len(none), pa.binary()), _long(grams[starts[often]]), pa.array(seen[often])], names)
 
+    @frugal
     def run(batches):
         window, held, seen = [], 0, set()
         for batch in batches:
@@ -170,6 +172,7 @@ def _candidate_links(docs: DataFrame, described: DataFrame, size: int, pct: int)
                      np.uint64(1) << ((frequent >> np.uint64(42)) & np.uint64(63)))
     shared = docs.sparkSession.sparkContext.broadcast((frequent, places, bits))
 
+    @frugal
     def first_fragments(batches):
         seen: set[int] = set()
         for batch in batches:
@@ -183,6 +186,7 @@ def _candidate_links(docs: DataFrame, described: DataFrame, size: int, pct: int)
                      _long(np.repeat(ids[new], counts)[mask])], ["gram", "n", "set_id"])
             seen = set() if len(seen) > 1_000_000 else seen
 
+    @frugal
     def chains(batches):
         gram, n, ids = (np.zeros(0, np.int64) for _ in range(3))
         for batch in batches:
@@ -355,6 +359,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = groups.select("set_id", "n", "label")
     wanted = spark.sparkContext.broadcast(key_filter(groups, "set_id"))
 
+    @frugal
     def whole_sets(batches):
         seen: set[int] = set()
         for batch in batches:

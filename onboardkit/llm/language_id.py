@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onboardkit.llm.textscan import text_slices
+from onboardkit.llm.workers import frugal
 
 SLOT_BITS = 12
 #: Labelled documents to learn from: more are thinned out by hash to about this number.
@@ -100,6 +101,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     order = F.xxhash64("doc_id", "text", "lang")
     sample = labelled.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20))
 
+    @frugal
     def run(batches):
         shares, names = [np.zeros((0, 1 << SLOT_BITS), np.float32)], []
         for batch in batches:
@@ -133,6 +135,7 @@ def identify_language(docs: DataFrame) -> DataFrame:
     model = learn_languages(docs.where(~F.col("held_out")))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frugal
     def run(batches):
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onboardkit.llm.textscan import Words, scan_words
+from onboardkit.llm.workers import frugal
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
@@ -212,6 +213,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     text is a separator alone. Repeated rows and null ids are packed like any
     other. Other columns are ignored.
     """
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs a worker per core; threads of the tokenizer's own would only take memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

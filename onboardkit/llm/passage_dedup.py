@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onboardkit.llm.textscan import NOT_SPACE, hash_spans, mix, text_slices
+from onboardkit.llm.workers import frugal
 
 #: Bytes that the rolling hash looks back on.
 GEAR_BYTES = 16
@@ -63,6 +64,7 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def cut_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of each text: ``digest, doc_id, start, end`` (code points) and ``words`` begun."""
+    @frugal
     def run(batches):
         for batch in batches:
             for row, data, bounds in text_slices(batch["text"]):

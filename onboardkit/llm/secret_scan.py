@@ -8,6 +8,7 @@ tutorial occurs with many owners, a live one with its own.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.spans import (
     Found, count_kind, find_spans, key_of, list_spans, matches, replace_spans)
+from onboardkit.llm.workers import frugal
 
 #: The last kind is reported only where the corpus shows it to be owner-specific.
 KINDS = ["assign", "access", "hex", "token"]
@@ -99,8 +101,10 @@ def redact_live(docs: DataFrame, owner_col: str = "source", repository_col: str
     Only documents with candidates are stored and joined; the others pass through.
     """
     @F.pandas_udf("boolean")
-    def suspect(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(text) and bool(find_secrets(text)) for text in texts], dtype=bool)
+    @frugal
+    def suspect(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([bool(text) and bool(find_secrets(text)) for text in texts], dtype=bool)
 
     scratch = Scratch(docs.sparkSession, "secret-redaction")
     columns = docs.columns

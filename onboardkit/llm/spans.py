@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from onboardkit.llm.workers import frugal
+
 #: start and end in code points (end exclusive), place of the kind in its list, and a
 #: hash of what was found, equal wherever the same thing occurs. A span that only
 #: matters because of another one also has that one's hash and a hash of its surroundings.
@@ -54,6 +56,7 @@ def find_spans(docs: DataFrame, find: Callable[[str], list[Found]], kinds: list[
     kept = [name for name in docs.columns if name != "text"]
     nothing = hashlib.sha256(b"").hexdigest()
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:

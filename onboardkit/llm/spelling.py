@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from onboardkit.llm.keyfilter import key_filter, may_contain
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.textscan import mix
+from onboardkit.llm.workers import frugal
 
 #: Letters of a word: A-Z in either case and those of Latin-1, with its two signs in their range.
 WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
@@ -86,6 +87,7 @@ def neighbour_codes(symbols: np.ndarray) -> np.ndarray:
 
 def _with_codes(words: DataFrame) -> DataFrame:
     """``word, n`` with the ``code`` of each reduced word."""
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.zeros(len(batch), np.uint64)
@@ -105,6 +107,7 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
     coded = scratch.save(_with_codes(words))
     wanted = words.sparkSession.sparkContext.broadcast(key_filter(coded, "code"))
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), WORDS_AT_ONCE):

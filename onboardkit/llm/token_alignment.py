@@ -26,6 +26,7 @@ from onboardkit.llm.byte_pairs import batch_slices
 from onboardkit.llm.packing import TokenTable
 from onboardkit.llm.scratch import Scratch
 from onboardkit.llm.textscan import hash_spans
+from onboardkit.llm.workers import frugal
 
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
 ALIGN_BYTES = 1 << 19
@@ -246,7 +247,7 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str =
     ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(lambda batches: _aligned(batches, byte_level_path, pieces_path),
+    return docs.mapInArrow(frugal(lambda batches: _aligned(batches, byte_level_path, pieces_path)),
                            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                            + ", ".join(f"{name} array<int>" for name in _NAMES[1:]))
 
@@ -369,6 +370,7 @@ def summarise(docs: DataFrame, byte_level_path: str, pieces_path: str, scratch:
             doc_type, pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()))]
         return pa.RecordBatch.from_arrays([*none, pa.array(counts.pairs), pa.array(counts.docs)], fields)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, counts, doc_type = GroupDigests(), PairCounts(), None
         for batch in _aligned(batches, byte_level_path, pieces_path):
@@ -412,6 +414,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, scratch: Scratch) -> Data
     kept = [c for c in aligned.columns if c not in ("a_links", "b_links")]
     rare_type = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())]))
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n_docs, best = shared.value
         for batch in (whole.slice(low, ROWS_AT_ONCE) for whole in batches for low in range(0, len(whole), ROWS_AT_ONCE)):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onboardkit.llm.textscan import ALPHANUMERIC, Words, mix, scan_words
+from onboardkit.llm.workers import frugal
 
 SLOT_BITS = 20
 #: Labelled documents to learn from: more are thinned out by hash to about this number.
@@ -67,6 +68,7 @@ def learn_weights(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     order = F.xxhash64("doc_id", "text")
     sample = labelled.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20))
 
+    @frugal
     def run(batches):
         seen = []
         for batch in batches:
@@ -105,6 +107,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     used, weights = learn_weights(docs.where(~F.col("held_out")).join(labels.select("doc_id", "toxic"), "doc_id"))
     model = docs.sparkSession.sparkContext.broadcast((used, weights.astype(np.float32)))
 
+    @frugal
     def run(batches):
         table = np.zeros(1 << SLOT_BITS, np.float32)
         table[model.value[0]] = model.value[1]

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from onboardkit.llm.components import component_roots, connected_components
 from onboardkit.llm.scratch import Scratch
+from onboardkit.llm.workers import frugal
 
 MIN_COSINE = 0.98
 #: Leading principal dimensions that the grid covers.
@@ -122,6 +123,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     epsilon = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + SLACK
     axes = range(GRID_DIMENSIONS)
 
+    @frugal
     def locate(batches):
         for batch in batches:
             widths = batch["width"].to_numpy()
