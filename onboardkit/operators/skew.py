@@ -20,16 +20,18 @@ NULL_PIECES = 1024
 
 def join_spread(rows: DataFrame, other: DataFrame, key: str = "user_id", how: str = "inner",
                 condition=None, rows_per_piece: int = ROWS_PER_PIECE,
-                largest_keys: int = LARGEST_KEYS) -> DataFrame:
+                largest_keys: int = LARGEST_KEYS, counted: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` with ``other`` on ``key``, dealing the largest keys of ``rows`` over tasks.
 
     ``how`` is ``inner`` or ``left``.  ``condition`` may restrict the match further.
     Every row meets exactly the rows that a plain join gives it.  The largest keys are
     few by construction, so they are sent to every task; counting them reads only
-    the key column, with partial sums before the shuffle.
+    the key column, with partial sums before the shuffle.  Where the counts are known
+    already, pass them as ``counted``: the key and ``n``, its rows.
     """
-    large = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_held"))
-             .where(F.col("_held") > rows_per_piece).orderBy(F.desc("_held"), key).limit(largest_keys)
+    if counted is None:
+        counted = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    large = (counted.select(key, F.col("n").alias("_held")).where(F.col("_held") > rows_per_piece).orderBy(F.desc("_held"), key).limit(largest_keys)
              .select(F.col(key).alias("_key"), F.ceil(F.col("_held") / rows_per_piece).alias("_pieces")))
     number = F.monotonically_increasing_id()
     piece = F.when(F.col(key).isNull(), number % NULL_PIECES).otherwise(
