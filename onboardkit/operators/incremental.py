@@ -32,6 +32,7 @@ from onboardkit.session import folder_names, path_exists, require_checkpoint_dir
 from onboardkit.schemas import METRICS, METRICS_VALUE_COLUMNS
 from onboardkit.sources.store import conform_metrics
 
+
 def landed_before(transactions_raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """Transactions whose ``loaded_at`` is strictly before the cutoff (UTC)."""
     return transactions_raw.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
