@@ -23,7 +23,7 @@ PASSES = 4
 #: A document is called toxic from this score on.
 TOXIC_FROM = 0.7
 
-#: The least log loss on a third of the learning documents, of rates from 0.3 to 3 and penalties from 1 to 30.
+#: Among the least log losses on a third of the learning documents, of rates from 0.3 to 3 and penalties from 1 to 30.
 _ALPHA, _BETA, _L1, _L2 = 3.0, 1.0, 10.0, 0.1
 
 
