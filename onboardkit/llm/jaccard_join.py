@@ -3,26 +3,29 @@
 A document is the set of its distinct shingles (runs of five words). Two
 documents link when their sets' Jaccard similarity reaches a threshold.
 
-The join cuts a global order of all shingles into fragments. The first
-fragment of a document, its least frequent shingles, is long enough that two
-linked documents must share a shingle of it; sharing one makes documents
-candidates. Candidates are then compared block by block: overlaps are counted
-fragment by fragment of the order, and the partial counts are summed per pair.
-Before that, a parity bitmap of each set (about a bit per shingle) gives a lower
-bound on how much two sets differ; only sets that may link are read in full.
+The join cuts a global order of all shingles into fragments, more of them for
+larger sets, so that a set has about 16 to 32 shingles in each. If two sets reach
+the threshold as a whole, their parts reach it in at least one fragment, since
+overlaps and unions of the whole are sums over fragments. So sets are candidates
+only where their parts in one fragment are nearly equal; a stock phrase that two
+texts share touches only a few shingles of each. Candidates are then compared
+block by block: overlaps are counted fragment by fragment, and the partial counts
+are summed per pair. Before that, a parity bitmap of each set (about a bit per
+shingle) gives a lower bound on how much two sets differ; only sets that may link
+are read in full.
 
 * Documents with equal sets are one set from the start, so a text copied a
   million times costs as much as one.
-* Frequent shingles come last in the order, so a line that a third of all
-  documents share makes no candidates. Only the order depends on the bounded
-  table of frequent shingles; any order gives the same links.
-* Shared shingles are chained, not paired: a shingle in ``m`` sets gives at
-  most ``m - 1`` candidate links. Linked pairs are reduced to their components
-  inside the task that finds them.
+* Parts are looked up by their first shingles, of which frequent ones come last,
+  so a line that a third of all documents share is seldom looked up. Only this
+  depends on the bounded table of frequent shingles; any choice gives the same links.
+* Equal parts are chained, not paired, and linked pairs are reduced to their
+  components inside the task that finds them.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +47,11 @@ FREQUENT_SHINGLES = 1 << 19
 FREQUENT_IN_WINDOW = 2
 #: Shingles after which a window of texts ends.
 WINDOW_SHINGLES = 4_000_000
+#: Least mean number of a set's shingles in a fragment; the most is twice as many.
+PART_SHINGLES = 16
+#: Different parts with a shingle in common that are compared pair by pair. With
+#: more of them, all are taken for candidates, which costs time but loses nothing.
+LISTED_PARTS = 4096
 #: Most sets in a block; a larger candidate group is compared block by block.
 BLOCK_SETS = 512
 #: Shingles of the order that are counted at once when two blocks meet.
@@ -139,7 +147,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _prefix_mask(grams: np.ndarray, bounds: np.ndarray, pct: int, frequent: np.ndarray,
                  places: np.ndarray, frequent_bits: np.ndarray) -> np.ndarray:
-    """Marks the shingles of each set that lie in its first fragment of the order."""
+    """Marks the first shingles of each set, one of which any similar set must share."""
     counts = np.diff(bounds)
     text = np.repeat(np.arange(len(counts)), counts)
     maybe = np.flatnonzero(may_contain(frequent_bits, grams))
@@ -160,8 +168,54 @@ def _prefix_mask(grams: np.ndarray, bounds: np.ndarray, pct: int, frequent: np.n
     return rank < prefix[text]
 
 
+def _parts(grams: np.ndarray, bounds: np.ndarray, pct: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut each set into its parts by fragment, for each number of fragments that it needs.
+
+    Fragments are ranges of the shingles' hashes. Sets of linking sizes must meet
+    in the same fragments, so a set whose smaller partners have half as many
+    fragments is cut that way too. Yields the shingles, the bounds of the parts,
+    the number of the set for each part, and the logarithm of the number of fragments.
+    """
+    counts = np.diff(bounds)
+    level = np.maximum(np.floor(np.log2(np.maximum(counts, 1) / PART_SHINGLES)), 0).astype(np.int64)
+    least = np.maximum(np.floor(np.log2(np.maximum(-(-counts * pct // 100), 1) / PART_SHINGLES)), 0).astype(np.int64)
+    for cut in range(int(least.min(initial=0)), int(level.max(initial=0)) + 1):
+        keep = (least <= cut) & (cut <= level)
+        some, held = _take(grams, bounds, keep)
+        if len(some) == 0:
+            continue
+        owner = np.repeat(np.flatnonzero(keep), np.diff(held))
+        fragment = some >> np.uint64(64 - cut) if cut else np.zeros(len(some), np.uint64)
+        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1])]))
+        yield some, np.append(starts, len(some)), owner[starts], cut
+
+
+def near_parts(gram: np.ndarray, size: np.ndarray, parity: np.ndarray, pct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join rows with the same shingle whose parts may be similar enough.
+
+    Rows are sorted by shingle and size. The bits of two parts differ in at most as
+    many places as the parts do in shingles. Pairs that earlier links already join
+    are mostly left out. A size of 0 stands for a part that may be like any other.
+    """
+    known = np.arange(len(gram))
+    at, step, left, right = known, 0, [known[:0]], [known[:0]]
+    while len(at):
+        step += 1
+        at = at[at + step < len(gram)]
+        a, b = size[at], size[at + step]
+        going = (gram[at] == gram[at + step]) & ((a == 0) | (a * 100 >= b * pct))
+        at, a, b = at[going], a[going], b[going]
+        room = a + b - 2 * -(-(a + b) * pct // (100 + pct))
+        near = (a == 0) | (np.bitwise_count(parity[at] ^ parity[at + step]) <= room)
+        one = at[near & (known[at] != known[at + step])]
+        left.append(one)
+        right.append(one + step)
+        known[one + step] = np.minimum(known[one], known[one + step])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _candidate_links(docs: DataFrame, described: DataFrame, size: int, pct: int) -> DataFrame:
-    """Links between sets that share a shingle of their first fragments."""
+    """Links between sets whose parts in some fragment may be similar enough."""
     top = (described.where("gram is not null").groupBy("gram").agg(F.sum("seen").alias("seen"))
            .orderBy(F.desc("seen"), "gram").limit(FREQUENT_SHINGLES).toArrow())
     frequent = top["gram"].to_numpy().view(np.uint64)
@@ -173,33 +227,46 @@ def _candidate_links(docs: DataFrame, described: DataFrame, size: int, pct: int)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, places, bits))
 
     @frugal
-    def first_fragments(batches):
+    def first_shingles(batches):
         seen: set[int] = set()
         for batch in batches:
             for _, grams, bounds, ids in _sets(batch["text"], size):
                 new = _first_seen(ids, seen)
-                grams, bounds = _take(grams, bounds, new)
-                counts = np.diff(bounds)
-                mask = _prefix_mask(grams, bounds, pct, *shared.value)
-                yield pa.RecordBatch.from_arrays(
-                    [_long(grams[mask]), pa.array(np.repeat(counts, counts)[mask].astype(np.int32)),
-                     _long(np.repeat(ids[new], counts)[mask])], ["gram", "n", "set_id"])
+                for some, parts, owner, cut in _parts(*_take(grams, bounds, new), pct):
+                    counts = np.diff(parts)
+                    mask = _prefix_mask(some, parts, pct, *shared.value)
+                    parity = np.bitwise_xor.reduceat(np.uint64(1) << (some & np.uint64(63)), parts[:-1])
+                    yield pa.RecordBatch.from_arrays(
+                        [_long(some[mask] + np.uint64(cut)), pa.array(np.repeat(counts, counts)[mask].astype(np.int32)),
+                         _long(np.repeat(parity, counts)[mask]), _long(np.repeat(ids[new][owner], counts)[mask])],
+                        ["gram", "n", "parity", "set_id"])
             seen = set() if len(seen) > 1_000_000 else seen
 
     @frugal
-    def chains(batches):
-        gram, n, ids = (np.zeros(0, np.int64) for _ in range(3))
-        for batch in batches:
-            gram, n, ids = (np.concatenate([held[-1:], batch[k].to_numpy()])
-                            for k, held in enumerate((gram, n, ids)))
-            link = ((gram[1:] == gram[:-1]) & (ids[1:] != ids[:-1])
-                    & (n[:-1] * 100 >= n[1:].astype(np.int64) * pct))
-            pairs = np.unique(np.stack([ids[:-1][link], ids[1:][link]]), axis=1)
+    def listed(batches):
+        rows = [np.zeros(0, np.int64)] * 4
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rows = [np.concatenate([held, batch[k].to_numpy().astype(np.int64)]) for k, held in enumerate(rows)]
+            gram, n, parity, ids = rows
+            equal = (gram[1:] == gram[:-1]) & (n[1:] == n[:-1]) & (parity[1:] == parity[:-1])
+            links = [np.stack([ids[:-1][equal], ids[1:][equal]])]
+            gram, n, parity, ids = (column[np.insert(~equal, 0, True)[:len(ids)]] for column in rows)
+            done = len(gram) if batch is None else int(np.searchsorted(gram, gram[-1:]).sum())
+            a, b = near_parts(gram[:done], n[:done], parity[:done].view(np.uint64), pct)
+            links.append(np.stack([ids[a], ids[b]]))
+            rows = [column[done:] for column in (gram, n, parity, ids)]
+            if len(rows[0]) > LISTED_PARTS:
+                links.append(np.stack([rows[3][:-1], rows[3][1:]]))
+                rows = [column[-1:].copy() for column in rows]
+                rows[1][0] = 0
+            pairs = np.concatenate(links, axis=1)
+            pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, star_links(*pairs))), ["a", "b"])
 
-    return (docs.mapInArrow(first_fragments, "gram long, n int, set_id long")
-            .repartition("gram").sortWithinPartitions("gram", "n", "set_id")
-            .mapInArrow(chains, "a long, b long"))
+    return (docs.mapInArrow(first_shingles, "gram long, n int, parity long, set_id long")
+            .repartition("gram").sortWithinPartitions("gram", "n", "parity", "set_id")
+            .mapInArrow(listed, "a long, b long"))
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
