@@ -46,8 +46,7 @@ def extract_profile(tables: dict) -> DataFrame:
     """Rows and distinct user ids per extract in one aggregate pass each.
 
     ``n_rows`` is ``input_row_counts``' figure and ``n_users``
-    ``distinct_user_counts``' (a NULL id counting as one more value); the
-    batch job logs both from this single scan of each extract.
+    ``distinct_user_counts``' (a NULL id counting as one more value).
     """
     return _union([
         df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("d"),
@@ -57,6 +56,22 @@ def extract_profile(tables: dict) -> DataFrame:
         for name, df in tables.items()])
 
 
+def load_profile(onboarding: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Rows and distinct ids of both extracts, and onboarded ids without transactions.
+
+    One row.  Each extract is scanned once and reduced to a count per user
+    before the two meet.  A NULL id counts as one more id, which matches nothing.
+    """
+    per_user = [df.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+                for name, df in (("onboarded", onboarding), ("transacted", transactions))]
+    return per_user[0].join(per_user[1], "user_id", "full").agg(
+        F.coalesce(F.sum("onboarded"), F.lit(0)).alias("onboarding_rows"),
+        F.count("onboarded").alias("onboarding_users"),
+        F.coalesce(F.sum("transacted"), F.lit(0)).alias("transaction_rows"),
+        F.count("transacted").alias("transaction_users"),
+        F.count_if(F.col("transacted").isNull()).alias("users_without_transactions"))
+
+
 def distinct_ids(df: DataFrame) -> DataFrame:
     """Distinct non-NULL user ids."""
     return df.where(F.col("user_id").isNotNull()).select("user_id").distinct()
@@ -100,12 +115,12 @@ DATE_TEXT_COLUMNS = {
 def quality_report(tables: dict, date_columns: dict | None = None) -> DataFrame:
     """Missing values, unparseable dates, repeated keys and repeated rows per extract.
 
-    Each extract is scanned once and grouped by all its columns with a row
+    Each extract is grouped by all its columns with a row
     count (map-side partial aggregation collapses copies before the
     shuffle).  Rows of a group are identical, so missing values and bad
-    dates are count-weighted sums over the groups, repeated rows are the
-    sum of ``count - 1``, and repeated keys come from regrouping the
-    reduced rows by ``user_id``.
+    dates are count-weighted sums over the groups and repeated rows are the
+    sum of ``count - 1``.  Repeated keys come from counts per ``user_id``,
+    which read and shuffle that column alone.
     """
     date_columns = DATE_TEXT_COLUMNS if date_columns is None else date_columns
     parts = []
@@ -128,8 +143,8 @@ def quality_report(tables: dict, date_columns: dict | None = None) -> DataFrame:
             f"'{name}' AS table_name",
             f"stack({len(rows)}, {stack}) AS (check_name, column_name, n_rows)"))
         if "user_id" in df.columns:
-            per_key = groups.where(F.col("user_id").isNotNull()) \
-                .groupBy("user_id").agg(F.sum(copies).alias("n"))
+            per_key = df.where(F.col("user_id").isNotNull()) \
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
             parts.append(per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))
                                      .cast("bigint").alias("n_rows")).select(
                 F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),

@@ -145,6 +145,24 @@ def cohort_daily_activity(enriched: DataFrame, activity: DataFrame,
         rate_pct(F.coalesce("active_users", F.lit(0)), "cohort_size").alias("active_pct"))
 
 
+def retention_by_arm(enriched: DataFrame, activity: DataFrame, weeks: int = 4) -> DataFrame:
+    """Share of each arm's users who transact in weeks 1..``weeks`` after first login.
+
+    Days 0 to 6 are week 0.  Users without a first login are left out; every
+    (arm, week) is present, zeros included.
+    """
+    users = enriched.where(F.col("first_login_dt").isNotNull()).select("user_id", "ab_group")
+    grid = users.groupBy("ab_group").agg(F.count(F.lit(1)).alias("arm_users")) \
+        .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    active = activity.where(F.col("diff_days").between(7, 7 * weeks + 6)) \
+        .select("user_id", F.floor(F.col("diff_days") / 7).cast("int").alias("week")).distinct() \
+        .join(users, "user_id").groupBy("ab_group", "week").agg(F.count(F.lit(1)).alias("active"))
+    active_users = F.coalesce("active", F.lit(0).cast("bigint"))
+    return grid.join(active, ["ab_group", "week"], "left").select(
+        "ab_group", "week", "arm_users", active_users.alias("active_users"),
+        rate_pct(active_users, "arm_users").alias("retention_pct"))
+
+
 def time_to_first_transaction(activity: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per metrics user: first non-negative day offset and rows before login."""
     per_user = activity.groupBy("user_id").agg(

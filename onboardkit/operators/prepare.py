@@ -6,6 +6,8 @@ trimming or case folding): a padded id is a different user.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +116,28 @@ def resolve_segments(transactions: DataFrame) -> DataFrame:
     return winning_segment(votes).select("user_id", "segment")
 
 
+def segment_changes(transactions: DataFrame, earlier: _dt.datetime, later: _dt.datetime) -> DataFrame:
+    """Users whose resolved segment differs between two load times.
+
+    ``earlier`` is not after ``later``; each segment comes from the rows loaded
+    strictly before its time.  Users without rows before ``earlier`` are new and
+    left out.  Both votes are counted in one pass over the log.
+    """
+    loaded_before = {name: F.col("loaded_at") < F.lit(at).cast("timestamp")
+                     for name, at in (("before", earlier), ("after", later))}
+    votes = transactions.where(F.col("user_id").isNotNull() & loaded_before["after"]) \
+        .groupBy("user_id", "segment").agg(F.count_if(loaded_before["before"]).alias("before"),
+                                           F.count(F.lit(1)).alias("after"))
+
+    def winner(count: str) -> F.Column:
+        key = F.struct((-F.col(count)).alias("neg"), F.col("segment").isNull().alias("nul"), "segment")
+        return F.min(F.when(F.col(count) > 0, key))
+
+    return votes.groupBy("user_id").agg(winner("before").alias("old"), winner("after").alias("new")) \
+        .where(F.col("old").isNotNull() & ~F.col("old.segment").eqNullSafe(F.col("new.segment"))) \
+        .select("user_id", F.col("old.segment").alias("segment_before"), F.col("new.segment").alias("segment_after"))
+
+
 def flags_from_dates(onboarding: DataFrame) -> DataFrame:
     """Activation and setup flags defined by their milestone dates (never NULL)."""
     return onboarding.select(

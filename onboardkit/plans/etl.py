@@ -15,9 +15,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from onboardkit.config import ONBOARDING_DATE_COLUMNS, ONBOARDING_TABLE, TRANSACTIONS_TABLE
+from onboardkit.config import ONBOARDING_DATE_COLUMNS, ONBOARDING_TABLE, TRANSACTIONS_TABLE, USERS_TABLE
 from onboardkit.operators import audit, experiment, reports
 from onboardkit.operators.prepare import (
     ingest_onboarding, ingest_transactions, unparseable_date_counts,
@@ -62,10 +61,8 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str, fmt: str = "parque
     onboarding, transactions = tables[ONBOARDING_TABLE], tables[TRANSACTIONS_TABLE]
     parts = MetricsParts(onboarding, transactions)
     if log_audits:
-        _log_rows("input rows and distinct users", audit.extract_profile(tables))
-        _log_rows("onboarded users without transactions",
-                  audit.users_without_transactions(onboarding, transactions)
-                  .agg(F.count(F.lit(1)).alias("n_users")))
+        _log_rows("onboarding and transactions", audit.load_profile(onboarding, transactions))
+        _log_rows("user dimension", audit.extract_profile({USERS_TABLE: tables[USERS_TABLE]}))
         _log_rows("arm sizes before the segment filter",
                   experiment.ab_distribution(experiment.ab_assignment(onboarding)))
     metrics_path = os.path.join(out_dir, "metrics")

@@ -390,6 +390,37 @@ SELECT month AS activity_month, segment, count(*) AS active_users, count(*) FILT
 FROM placed GROUP BY month, segment"""
 
 
+RETENTION_BY_ARM_SQL = BASE + """,
+arm AS (
+  SELECT m.user_id, m.ab_group, ob.first_login_dt FROM metrics m JOIN ob ON ob.user_id = m.user_id
+  WHERE ob.first_login_dt IS NOT NULL
+)
+SELECT a.ab_group, w.week::INT AS week, count(DISTINCT a.user_id) AS arm_users,
+       count(DISTINCT t.user_id) AS active_users,
+       count(DISTINCT t.user_id) * 100.0::DOUBLE / count(DISTINCT a.user_id) AS retention_pct
+FROM arm a CROSS JOIN range(1, 5) w(week)
+LEFT JOIN tx t ON t.user_id = a.user_id
+  AND t.transaction_dt - a.first_login_dt BETWEEN 7 * w.week AND 7 * w.week + 6
+GROUP BY a.ab_group, w.week"""
+
+SEGMENT_MIGRATION_SQL = """
+WITH cutoffs AS (
+  SELECT * FROM (VALUES ('before', TIMESTAMPTZ '2024-05-01 00:00:00+00'),
+                        ('after', TIMESTAMPTZ '2024-07-01 00:00:00+00')) c(name, cutoff)
+),
+winners AS (
+  SELECT name, user_id, segment FROM (
+    SELECT name, user_id, segment, row_number() OVER (
+      PARTITION BY name, user_id ORDER BY count(*) DESC, segment ASC NULLS LAST) AS rn
+    FROM bt_users_transactions JOIN cutoffs ON loaded_at::TIMESTAMPTZ < cutoff
+    WHERE user_id IS NOT NULL GROUP BY name, user_id, segment)
+  WHERE rn = 1
+)
+SELECT b.user_id, b.segment AS segment_before, a.segment AS segment_after
+FROM winners b JOIN winners a ON a.user_id = b.user_id AND a.name = 'after'
+WHERE b.name = 'before' AND a.segment IS DISTINCT FROM b.segment"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL keyed by the name of the query it states."""
     return {
@@ -398,6 +429,8 @@ def oracle_queries() -> dict[str, str]:
         "ab_metrics_by_channel": AB_METRICS_BY_CHANNEL_SQL,
         "transactions_with_user_version": TRANSACTIONS_WITH_USER_VERSION_SQL,
         "monthly_user_lifecycle": MONTHLY_USER_LIFECYCLE_SQL,
+        "retention_by_arm": RETENTION_BY_ARM_SQL,
+        "segment_migration": SEGMENT_MIGRATION_SQL,
         "milestone_order_check": MILESTONE_ORDER_CHECK_SQL,
         "onboarding_conflicts": ONBOARDING_CONFLICTS_SQL,
         "habit_threshold_sweep": HABIT_THRESHOLD_SWEEP_SQL,

@@ -22,7 +22,7 @@ from onboardkit.operators import (
 )
 from onboardkit.operators.habit import fill_measures, habit_flag, measure_column
 from onboardkit.operators.prepare import (
-    dedupe_onboarding, flags_from_dates, resolve_segments, segment_votes, type_onboarding,
+    dedupe_onboarding, flags_from_dates, resolve_segments, segment_changes, segment_votes, type_onboarding,
 )
 from onboardkit.operators.skew import join_spread
 from onboardkit.plans.metrics import MetricsParts
@@ -89,6 +89,12 @@ def resolved_segments(spark, base_dir):
     return resolve_segments(read_transactions(spark, base_dir))
 
 
+def segment_migration(spark, base_dir, earlier: _dt.datetime = AS_OF_CUTOFF,
+                      later: _dt.datetime = INCREMENT_CUTOFF):
+    """Users whose segment changed between two load times, such as individuals who became sellers."""
+    return segment_changes(read_transactions(spark, base_dir), earlier, later)
+
+
 def flags_from_dates_query(spark, base_dir):
     """Activation and setup flags defined by the milestone dates."""
     return flags_from_dates(onboarding_dedup(spark, base_dir))
@@ -389,6 +395,12 @@ def cohort_daily_activity(spark, base_dir):
     return cohorts.cohort_daily_activity(_enriched(parts), parts.activity)
 
 
+def retention_by_arm(spark, base_dir):
+    """Share of each arm transacting in weeks 1 to 4 after first login."""
+    parts = _shared_parts(spark, base_dir)
+    return cohorts.retention_by_arm(_enriched(parts), parts.activity)
+
+
 def time_to_first_transaction(spark, base_dir):
     """Days to first transaction and rows before login."""
     parts = _shared_parts(spark, base_dir)

@@ -47,3 +47,15 @@ def test_extract_profile_agrees_with_the_separate_counts(spark, odd_dir):
     rows = {r[0]: r[1] for r in audit.input_row_counts(tables).collect()}
     users = {r[0]: r[1] for r in audit.distinct_user_counts(tables).collect()}
     assert profile == {name: (rows[name], users[name]) for name in rows}
+
+
+def test_load_profile_agrees_with_the_separate_audits(spark, odd_dir):
+    from onboardkit.operators import audit
+    from onboardkit.sources.raw import read_raw_tables
+    tables = read_raw_tables(spark, odd_dir)
+    onboarding, transactions = tables["lk_onboarding"], tables["bt_users_transactions"]
+    users = {r[0]: r[1] for r in audit.distinct_user_counts(tables).collect()}
+    assert tuple(audit.load_profile(onboarding, transactions).first()) == (
+        onboarding.count(), users["lk_onboarding"], transactions.count(), users["bt_users_transactions"],
+        audit.users_without_transactions(onboarding, transactions).count())
+    assert tuple(audit.load_profile(onboarding.limit(0), transactions.limit(0)).first()) == (0, 0, 0, 0, 0)
