@@ -81,6 +81,27 @@ def habit_reached_day(activity: DataFrame, metrics: DataFrame, rules=DEFAULT_HAB
         .select("user_id", "segment", "ab_group", "reached_day")
 
 
+def habit_reached_day_by_arm(reached: DataFrame, metrics: DataFrame, start: int = HABIT_WINDOW_START,
+                             end: int = HABIT_WINDOW_END) -> DataFrame:
+    """How fast each arm forms the habit: users who first met the rule by each day.
+
+    ``reached`` is the result of ``habit_reached_day``.  Every day of the window has a
+    row per arm, also without users.  ``pct_of_habit_users`` is the share of the arm's
+    users with a habit (its speed), ``pct_of_arm`` that of all its users (its reach).
+    """
+    arms = metrics.groupBy("ab_group").agg(
+        F.count(F.lit(1)).alias("arm_users"), F.count_if(F.col("habito_calc") == 1).alias("habit_users"))
+    days = arms.withColumn("reached_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    found = reached.groupBy("ab_group", "reached_day").agg(F.count(F.lit(1)).alias("n_users"))
+    so_far = Window.partitionBy("ab_group").orderBy("reached_day")
+    return days.join(found, ["ab_group", "reached_day"], "left") \
+        .withColumn("n_users", F.coalesce("n_users", F.lit(0).cast("bigint"))) \
+        .withColumn("cumulative_users", F.sum("n_users").over(so_far)) \
+        .select("ab_group", "reached_day", "n_users", "cumulative_users",
+                rate_pct("cumulative_users", "habit_users").alias("pct_of_habit_users"),
+                rate_pct("cumulative_users", "arm_users").alias("pct_of_arm"))
+
+
 def habit_threshold_sweep(enriched: DataFrame, minimums=range(1, 11),
                           rules=DEFAULT_HABIT_RULES, segments=(1, 2)) -> DataFrame:
     """Habit rate per segment for each minimum in ``minimums``.

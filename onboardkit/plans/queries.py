@@ -428,6 +428,14 @@ def habit_reached_day(spark, base_dir):
                                      parts.config.window_start, parts.config.window_end)
 
 
+def habit_reached_day_by_arm(spark, base_dir):
+    """Users of each arm who first met the habit rule by each day of the window."""
+    parts = _shared_parts(spark, base_dir)
+    window = parts.config.window_start, parts.config.window_end
+    reached = cohorts.habit_reached_day(parts.activity, parts.metrics, parts.config.habit_rules, *window)
+    return cohorts.habit_reached_day_by_arm(reached, parts.metrics, *window)
+
+
 def monthly_user_lifecycle(spark, base_dir):
     """New, retained, returning and lost users per month and segment."""
     parts = _shared_parts(spark, base_dir)

@@ -14,17 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from onboardkit.config import DEFAULT_HABIT_RULES
 from onboardkit.operators import approx, audit, cohorts, incremental, models
 from onboardkit.plans import etl
 from onboardkit.plans import queries as q
 from onboardkit.plans.metrics import MetricsParts
 from onboardkit.sources.raw import read_onboarding, read_raw_tables, read_transactions, read_users
-from onboardkit.streaming.habit_alerts import alert_updater
 from onboardkit.testing.compare import frames_equal
 
 FOLDERS = ["small_dir", "odd_dir"]
@@ -100,29 +97,6 @@ def test_habit_alerts_name_exactly_the_habit_users(spark, request, folder):
     assert alerted == habit
 
 
-def test_alert_time_does_not_depend_on_row_order_or_chunks():
-    """Loads are made up for the test; the fifth day and the fifth row complete the rule."""
-    days = pd.DataFrame({"diff_days": [0, 1, 2, 3, 4, 5, 1],
-                         "loaded_at": pd.to_datetime([f"2024-01-{d:02}" for d in (9, 2, 3, 4, 8, 5, 1)])})
-
-    class State:
-        exists, get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    for segment, want in ((1, "2024-01-08"), (2, "2024-01-05")):
-        rows = days.assign(segment=segment)
-        for order in (list(range(7)), list(range(6, -1, -1)), [3, 0, 6, 5, 1, 4, 2]):
-            mixed = rows.iloc[order].reset_index(drop=True)
-            for size in (1, 3, 7):
-                state = State()
-                chunks = [mixed[i:i + size].reset_index(drop=True) for i in range(0, 7, size)]
-                out = list(alert_updater(DEFAULT_HABIT_RULES)(("u",), iter(chunks), state))
-                assert [x["reached_loaded_at"][0] for x in out] == [pd.Timestamp(want)]
-                assert not list(alert_updater(DEFAULT_HABIT_RULES)(("u",), iter(chunks), state))
-
-
 def test_offset_profile_counts_users_once_per_bucket(spark):
     rows = [("a", -1, 2), ("a", 0, 1), ("a", 30, 4), ("b", 30, 1), ("b", None, 3), ("b", None, 1)]
     activity = spark.createDataFrame(rows, "user_id string, diff_days int, n_rows long")

@@ -194,6 +194,18 @@ def test_habit_is_reached_on_the_day_that_completes_the_rule(people, activity):
     assert {u: r["reached_day"] for u, r in found.items()} == {"t1": 30, "t4": 15}
 
 
+def test_each_arm_has_a_row_for_every_day_of_the_window(people, activity):
+    found = rows(cohorts.habit_reached_day_by_arm(cohorts.habit_reached_day(activity, people), people),
+                 "ab_group", "reached_day")
+    assert sorted(found) == [(arm, day) for arm in ("control", "treatment") for day in range(31)]
+    # t1 (day 30) and t4 (day 15) are the treated users with a habit, out of six treated users.
+    assert [found["treatment", day]["n_users"] for day in (14, 15, 16, 30)] == [0, 1, 0, 1]
+    assert [found["treatment", day]["cumulative_users"] for day in (14, 15, 29, 30)] == [0, 1, 1, 2]
+    last = found["treatment", 30]
+    assert last["pct_of_habit_users"] == 100 and last["pct_of_arm"] == pytest.approx(100 * 2 / 6)
+    assert found["control", 30]["n_users"] == 0 and found["control", 30]["pct_of_arm"] == 0
+
+
 def test_wider_windows_hold_more_habits(people, activity):
     found = rows(cohorts.habit_window_sweep(activity, people), "segment", "window_days")
     assert [found[1, days]["habit_users"] for days in (7, 14, 30, 60, 90)] == [0, 0, 1, 1, 1]
