@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from onboardkit.llm.components import component_roots, connected_components, star_links
 from onboardkit.llm.keyfilter import key_filter, may_contain
 from onboardkit.llm.scratch import Scratch
-from onboardkit.llm.textscan import Words, mix, scan_words, shingle_sets
+from onboardkit.llm.textscan import SMALL_SLICE_BYTES, Words, mix, scan_words, shingle_sets
 from onboardkit.llm.workers import frugal
 
 SHINGLE_WORDS = 5
@@ -65,7 +65,7 @@ def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    for words in scan_words(texts):
+    for words in scan_words(texts, size=SMALL_SLICE_BYTES):
         grams, bounds = shingle_sets(words, size)
         yield words, grams, bounds, _set_ids(grams, bounds)
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onboardkit.llm.textscan import Words, scan_words
+from onboardkit.llm.textscan import SMALL_SLICE_BYTES, Words, scan_words
 from onboardkit.llm.workers import frugal
 
 SEQUENCE_TOKENS = 2048
@@ -233,9 +233,9 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
             begin = (first[doc] + start)[order]
             size = length[order]
             ends = np.concatenate([[0], np.cumsum(size)])
-            packed = ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
+            packed = np.concatenate([ids[i:i + n] for i, n in zip(begin.tolist(), size.tolist(), strict=True)])
             data = pa.Array.from_buffers(pa.binary(), len(size), [
-                None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(packed.astype("<u4"))])
+                None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(packed.astype("<u4", copy=False))])
             out = pa.RecordBatch.from_arrays(
                 [names.take(pa.array(doc[order])), pa.array(start[order]), pa.array(size),
                  pa.array(counts[doc[order]]), pa.array(window[order] + next_id), pa.array(offset[order]), data],
@@ -244,14 +244,20 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
             return out
 
         for batch in batches:
-            for words in scan_words(batch["text"], fold=False):
+            # A copy, since a part of the batch would keep all its texts in memory.
+            names = batch["doc_id"].take(pa.array(np.arange(len(batch))))
+            texts = batch["text"]
+            del batch
+            for words in scan_words(texts, fold=False, size=SMALL_SLICE_BYTES):
                 ids, bounds = tokenizer.encode(words)
                 ids = np.insert(ids, bounds[1:], separator_id)
-                pool.append((batch["doc_id"].slice(words.row, len(words)), ids, np.diff(bounds) + 1))
+                pool.append((names.slice(words.row, len(words)), ids, np.diff(bounds) + 1))
                 held += len(ids)
                 if held >= POOL_TOKENS:
                     yield write()
                     pool, held = [], 0
+            # The next batch is read only after this one's texts are gone.
+            texts = words = None
         if pool:
             yield write()
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text per slice; one text longer than this makes a slice of its own.
 SLICE_BYTES = 1 << 20
+#: The same for steps that hold much else. A slice takes some 60 times its size while it is read.
+SMALL_SLICE_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -38,7 +40,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def _power_table(kind: str, base: int, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
-        steps = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(1 << size.bit_length(), base, np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=np.uint64)
     return _powers[kind]
@@ -85,7 +87,7 @@ class Words:
         return np.repeat(np.arange(len(self)), np.diff(self.first))
 
 
-def text_slices(texts: pa.Array, most: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most: int | None = None, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, bytes, text bounds) slices of a string array.
 
     A null text counts as an empty one. Bounds are relative to the bytes. A slice has
@@ -101,16 +103,17 @@ def text_slices(texts: pa.Array, most: int | None = None) -> Iterator[tuple[int,
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), len(texts), row + (most or len(texts)))
         bounds = offsets[row:stop + 1]
         yield row, data[bounds[0]:bounds[-1]], bounds - bounds[0]
         row = stop
 
 
-def scan_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True) -> Iterator[Words]:
+def scan_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True,
+               size: int = SLICE_BYTES) -> Iterator[Words]:
     """Yield the words of a string array, slice by slice; ``fold`` makes A-Z lower case."""
-    for row, data, bounds in text_slices(texts):
+    for row, data, bounds in text_slices(texts, size=size):
         if fold:
             data = _LOWER[data]
         inside = word_bytes[data]
