@@ -29,11 +29,11 @@ from onboardkit.llm.textscan import hash_spans
 from onboardkit.llm.workers import frugal
 
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
-ALIGN_BYTES = 1 << 19
+ALIGN_BYTES = 1 << 17
 #: Most frequent pairs whose counts are sent to every task (5 MB); the others are joined.
 FREQUENT_PAIRS = 1 << 18
 #: Rows that pass between Spark and a Python step at once; each has some thousand links.
-ARROW_ROWS = 1000
+ARROW_ROWS = 250
 #: Texts whose links are judged at once.
 ROWS_AT_ONCE = 256
 #: Pairs that a task counts before it passes them on.

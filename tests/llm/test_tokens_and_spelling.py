@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from onboardkit.llm import byte_pairs, spelling, token_alignment
@@ -121,6 +123,20 @@ def test_alignment_of_odd_tables(spark, docs):
         assert (summary.count(), counts.count()) == (part.count(), pairs)
 
 
+def test_aligning_a_large_batch_takes_little_memory():
+    # Invented texts of 3 KB each.
+    texts = pa.array([f"{k} and some more words to read, " * 100 for k in range(1000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), texts], ["doc_id", "text"])
+    aligned = token_alignment._aligned(iter([batch]), _file("byte_bpe_50k.json"), _file("piece_bpe_32k.model"))
+    next(aligned)
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in aligned) > 800
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
