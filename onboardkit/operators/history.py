@@ -36,19 +36,18 @@ def metrics_history(onboarding_raw: DataFrame, transactions_raw: DataFrame,
     activity = with_day_offset(daily.join(attributes.select("user_id", "first_login_dt"), "user_id"))
     landed = user_segment_partials(activity, rules, cfg.window_start, cfg.window_end, keys=("user_id", "segment", "landed"))
 
-    # A vote compares all segments of a user, so each gets a row on every date that changes one of them.
-    dates = landed.select("user_id", "landed").distinct()
-    segments = landed.select("user_id", "segment").distinct()
-    every = dates.join(segments, "user_id").alias("e").join(
-        landed.alias("l"), (F.col("e.user_id") == F.col("l.user_id")) & (F.col("e.landed") == F.col("l.landed"))
-        & F.col("e.segment").eqNullSafe(F.col("l.segment")), "left")
-    so_far = Window.partitionBy("e.user_id", "e.segment").orderBy("e.landed").rowsBetween(Window.unboundedPreceding, 0)
-    totals = every.select(
-        "e.user_id", "e.segment", "e.landed", F.sum("segment_count").over(so_far).alias("segment_count"),
-        *[(F.bit_or if rule.measure == "active_days" else F.sum)(partial_column(i)).over(so_far).alias(partial_column(i))
-          for i, rule in enumerate(rules)])
-    # A segment without transactions yet has no vote.
-    states = segments_and_measures(totals.where(F.col("segment_count").isNotNull()), rules, keys=("user_id", "landed")) \
+    so_far = Window.partitionBy("user_id", "segment").orderBy("landed")
+    totals = landed.select(
+        "user_id", "segment", "landed", F.lead("landed").over(so_far).alias("until"),
+        *[total.over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name, total in [
+            ("segment_count", F.sum("segment_count")),
+            *[(partial_column(i), (F.bit_or if rule.measure == "active_days" else F.sum)(partial_column(i)))
+              for i, rule in enumerate(rules)]]])
+    # A vote compares all segments of a user, so a segment's totals count on each of the user's dates until they change.
+    dates = F.collect_set("landed").over(Window.partitionBy("user_id"))
+    votes = totals.withColumn("dates", dates).withColumn("landed", F.explode(F.filter(
+        "dates", lambda date: (date >= F.col("landed")) & F.coalesce(date < F.col("until"), F.lit(True)))))
+    states = segments_and_measures(votes, rules, keys=("user_id", "landed")) \
         .select("user_id", "landed", "segment", F.when(F.col("segment").isNotNull(), habit_flag(rules)).alias("habito_calc"))
 
     in_time = Window.partitionBy("user_id").orderBy("landed")

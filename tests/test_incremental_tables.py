@@ -160,3 +160,9 @@ def test_history_holds_the_metrics_of_every_day(spark, request, folder, bogota):
     assert history.groupBy("user_id", "valid_from").count().where("count > 1").isEmpty()
     assert history.where("valid_to <= valid_from").isEmpty()
     history.unpersist()
+
+
+def test_history_reads_the_transaction_log_once(spark, small_dir):
+    history = metrics_history(read_onboarding(spark, small_dir), read_transactions(spark, small_dir))
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "loaded_at" in line for line in plan.splitlines()) == 1
