@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from onboardkit.config import SEGMENT_SELLERS
 from onboardkit.functions.arms import uniform_draw
-from onboardkit.operators.habit import qualifying_column
+from onboardkit.operators.habit import fits_day_mask, qualifying_column
+from onboardkit.session import work_location
 
 EARLY_DAYS = 7
 ACTIVITY_FEATURES = ("early_rows", "early_active_days", "early_collections",
@@ -28,9 +29,20 @@ ACTIVITY_FEATURES = ("early_rows", "early_active_days", "early_collections",
 PROFILE_CATEGORIES = ("country", "acquisition_channel", "device_os")
 
 
-def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
+def _active_days(start: int, end: int) -> F.Column:
+    """Distinct dates with rows among the day offsets start..end."""
+    inside = F.col("diff_days").between(start, end)
+    if not fits_day_mask(start, end):
+        return F.count_distinct(F.when(inside, F.col("transaction_dt")))
+    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(diff_days - {int(start)} AS INT))")
+    return F.coalesce(F.bit_count(F.bit_or(F.when(inside, bit))), F.lit(0))
+
+
+def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS, more: tuple[F.Column, ...] = ()) -> DataFrame:
     """Per user: rows, active days, collections and last active day in days 0..days-1.
 
+    ``more`` are further aggregates, computed in the same pass.
+
     Rows labelled as a seller's are counted too; the segment voted over all
     transactions is not used, since it isn't known yet after the first days.
 
@@ -40,8 +52,7 @@ def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS) -> Data
     early = F.col("diff_days").between(0, days - 1)
     return activity.groupBy("user_id").agg(
         F.coalesce(F.sum(F.when(early, F.col("n_rows"))), F.lit(0)).cast("double").alias("early_rows"),
-        F.count_distinct(F.when(early, F.col("transaction_dt"))).cast("double")
-        .alias("early_active_days"),
+        _active_days(0, days - 1).cast("double").alias("early_active_days"),
         F.coalesce(F.sum(F.when(early, F.col(qualifying_column(1)))), F.lit(0)).cast("double")
         .alias("early_collections"),
         F.coalesce(F.max(F.when(early, F.col("diff_days"))), F.lit(-1)).cast("double")
@@ -49,7 +60,7 @@ def early_activity_features(activity: DataFrame, days: int = EARLY_DAYS) -> Data
         F.coalesce(F.sum(F.when(early & (F.col("segment") == SEGMENT_SELLERS), F.col("n_rows"))), F.lit(0))
         .cast("double").alias("early_seller_rows"),
         F.coalesce(F.sum(F.when(F.col("diff_days") < 0, F.col("n_rows"))), F.lit(0)).cast("double")
-        .alias("rows_before_login"))
+        .alias("rows_before_login"), *more)
 
 
 def profile_features(current_users: DataFrame, reference_year: int = 2024) -> DataFrame:
@@ -62,6 +73,13 @@ def profile_features(current_users: DataFrame, reference_year: int = 2024) -> Da
         valid_age.isNull().cast("double").alias("age_unknown"))
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """Write features to the shared checkpoint folder, as fitting and scoring read them many times."""
+    path = work_location(features.sparkSession, "model_features")
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
+
+
 def _training_frame(base: DataFrame, activity: DataFrame, users: DataFrame | None,
                     label: F.Column, test_share: float, seed: int,
                     days: int = EARLY_DAYS) -> DataFrame:
@@ -136,16 +154,15 @@ def behaviour_clusters(metrics: DataFrame, activity: DataFrame, k: int = 5,
                        seed: int = 3, window_end: int = 30) -> DataFrame:
     """K-means clusters of users by early and first-window transaction patterns."""
     in_window = F.col("diff_days").between(0, window_end)
-    window = activity.groupBy("user_id").agg(
+    window = (
         F.coalesce(F.sum(F.when(in_window, F.col("n_rows"))), F.lit(0)).cast("double")
         .alias("window_rows"),
-        F.count_distinct(F.when(in_window, F.col("transaction_dt"))).cast("double")
-        .alias("window_active_days"),
+        _active_days(0, window_end).cast("double").alias("window_active_days"),
         F.coalesce(F.sum(F.when(in_window, F.col(qualifying_column(1)))), F.lit(0))
         .cast("double").alias("window_collections"))
-    feats = metrics.select("user_id", "segment", "ab_group") \
-        .join(early_activity_features(activity), "user_id", "left") \
-        .join(window, "user_id", "left").fillna(0.0, subset=list(CLUSTER_FEATURES))
+    feats = _stored(metrics.select("user_id", "segment", "ab_group")
+                    .join(early_activity_features(activity, more=window), "user_id", "left")
+                    .fillna(0.0, subset=list(CLUSTER_FEATURES)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"log_{c}" for c in CLUSTER_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

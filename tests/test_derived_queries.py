@@ -205,3 +205,9 @@ def test_clusters_cover_every_metrics_user(spark, small_dir):
     assert clusters.count() == metrics.count()
     assert clusters.select("user_id").distinct().count() == metrics.count()
     assert clusters.where(F.col("cluster").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("model", [q.user_behaviour_clusters])
+def test_models_read_stored_features_instead_of_joining_anew(spark, small_dir, model):
+    plan = model(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
