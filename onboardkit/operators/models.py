@@ -89,9 +89,9 @@ def _training_frame(base: DataFrame, activity: DataFrame, users: DataFrame | Non
         feats = feats.join(profile_features(users), "user_id", "left") \
             .fillna("unknown", subset=list(PROFILE_CATEGORIES)) \
             .fillna({"age": 0.0, "age_unknown": 1.0})
-    return feats.withColumn("label", label.cast("double")) \
-        .withColumn("split", F.when(uniform_draw("user_id", seed) < test_share, "test")
-                    .otherwise("train"))
+    return _stored(feats.withColumn("label", label.cast("double"))
+                   .withColumn("split", F.when(uniform_draw("user_id", seed) < test_share, "test")
+                               .otherwise("train")))
 
 
 def _classifier(with_profile: bool) -> Pipeline:

@@ -207,7 +207,7 @@ def test_clusters_cover_every_metrics_user(spark, small_dir):
     assert clusters.where(F.col("cluster").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("model", [q.user_behaviour_clusters])
+@pytest.mark.parametrize("model", [q.user_behaviour_clusters, q.habit_propensity_model])
 def test_models_read_stored_features_instead_of_joining_anew(spark, small_dir, model):
     plan = model(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
